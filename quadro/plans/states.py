@@ -135,20 +135,21 @@ def initial_partner_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.read_table(spark, root)
 
 
-# Order choosing the surviving raw partner row per key: newest month, newest
-# load, then name and role code ascending with NULL first.
-RAW_PARTNER_ORDER = [
-    F.col("ano_mes").desc_nulls_last(),
-    F.col("dataCarga").desc_nulls_last(),
-    F.col("nome_socio").asc_nulls_first(),
-    F.col("codigo_qualificacao_socio").asc_nulls_first(),
-]
+def raw_partner_order() -> list:
+    """Order choosing the surviving raw partner row per key: newest month, newest
+    load, then name and role code ascending with NULL first."""
+    return [
+        F.col("ano_mes").desc_nulls_last(),
+        F.col("dataCarga").desc_nulls_last(),
+        F.col("nome_socio").asc_nulls_first(),
+        F.col("codigo_qualificacao_socio").asc_nulls_first(),
+    ]
 
 
 def dedup_raw_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     """One raw partner row per (cnpj, documento_socio, tipo_socio) as stored, NULLs equal."""
     raw = _raw(spark, data_dir, PARTNERS)
-    return dedup_by_key(raw, PARTNERS.key, RAW_PARTNER_ORDER)
+    return dedup_by_key(raw, PARTNERS.key, raw_partner_order())
 
 
 UPSERT_TARGET_MONTH = "2024-12"
