@@ -16,7 +16,7 @@ Jobs:
 from __future__ import annotations
 
 import time
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -41,11 +41,30 @@ def now_micros() -> int:
 
 @dataclass(frozen=True)
 class Lake:
+    """Folders of one lake.  ``history`` names, per entity, raw history kept
+    elsewhere (read-only), which counts as part of Bronze without being copied."""
+
     root: str
+    history: dict[str, str] = field(default_factory=dict)
 
     def bronze(self, entity: str) -> str:
+        """Where this lake appends raw rows of ``entity``."""
         return f"{self.root}/bronze/{entity}"
 
+    def bronze_rows(self, spark: SparkSession, entity: str) -> DataFrame:
+        """All raw rows of ``entity``: the kept history plus everything appended here."""
+        parts = []
+        if entity in self.history:
+            parts.append(spark.read.parquet(self.history[entity]))
+        if storage.stored_schema(spark, self.bronze(entity)) is not None:
+            parts.append(spark.read.parquet(self.bronze(entity)))
+        if not parts:
+            raise storage.EmptyInput(f"no raw {entity} rows in the lake at {self.root}")
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
     def silver(self, entity: str) -> str:
         return f"{self.root}/silver/{entity}"
 

@@ -1,8 +1,9 @@
 """End-to-end load jobs over the given history: one request, or every pending request.
 
-The given raw tables are the lake's Bronze history.  A job first lays that
-history down as a lake (Bronze appended by month, Silver rebuilt from it),
-then runs the requested loads against it and returns Gold.
+The given raw tables are the lake's Bronze history, read where they are;
+new rows are appended to the lake's own Bronze folders.  A job first
+rebuilds Silver and Gold from that history in one pass, then runs the
+requested loads against it and returns Gold.
 """
 
 from __future__ import annotations
@@ -18,18 +19,25 @@ from quadro.sources import discovery, storage
 from quadro.sources.storage import input_table
 
 
+def history_lake(spark: SparkSession, data_dir: str, label: str) -> Lake:
+    """A fresh lake whose Bronze history is the given raw tables, read in place."""
+    history = {name: f"{data_dir.rstrip('/')}/{name}_raw.parquet" for name in ("companies", "partners")}
+    return Lake(S.new_run_dir(spark, label), history)
+
+
 def seed_lake(spark: SparkSession, data_dir: str, lake: Lake) -> None:
-    """Lay the given raw history down as the lake's Bronze tables and rebuild Silver and Gold from it."""
+    """Build the lake's Silver and Gold from its Bronze history in one pass."""
     raw = {name: input_table(spark, data_dir, f"{name}_raw") for name in ("companies", "partners")}
-    for name, rows in raw.items():
-        storage.partitioned_append(rows, lake.bronze(name))
-    bronze = {name: spark.read.parquet(lake.bronze(name)) for name in raw}
-    rebuild_silver(spark, lake, bronze["companies"], bronze["partners"])
+    rebuild_silver(spark, lake, raw["companies"], raw["partners"])
     gold_refresh(spark, lake)
 
 
-def first_loadable_request(requests: DataFrame, pages: DataFrame, archives: DataFrame) -> DataFrame:
-    """The first pending request, in load order, that is valid and whose two archives were downloaded."""
+def first_loadable_request(requests: DataFrame, pages, archives: DataFrame) -> DataFrame:
+    """The first pending request, in load order, that is valid and whose two archives were downloaded.
+
+    Found on the driver as one small row, so that the load that follows works
+    on a fixed request rather than re-deriving it.
+    """
     ok = discovery.validate_requests(requests, pages).where(F.col("status") == "ok").select("request_id")
     urls = archives.select("url").distinct()
     downloaded = (
@@ -43,24 +51,26 @@ def first_loadable_request(requests: DataFrame, pages: DataFrame, archives: Data
     candidates = pending_requests(requests, archives).join(ok, "request_id", "left_semi").join(
         downloaded, "request_id", "left_semi"
     )
-    first = candidates.orderBy("ano_mes", "requested_at", "request_id").limit(1)
-    return requests.join(first.select("request_id"), "request_id", "left_semi")
+    first = candidates.orderBy("ano_mes", "requested_at", "request_id").select("request_id").first()
+    if first is None:
+        raise storage.EmptyInput("no pending request is valid with both archives downloaded")
+    return requests.where(F.col("request_id") == F.lit(first["request_id"]))
 
 
 def monthly_load_first_request(spark: SparkSession, data_dir: str, export: JdbcTarget | None = None) -> DataFrame:
     """Gold after loading the first valid pending request on top of the given history."""
-    lake = Lake(S.new_run_dir(spark, "monthly-load"))
+    lake = history_lake(spark, data_dir, "monthly-load")
     seed_lake(spark, data_dir, lake)
     requests = input_table(spark, data_dir, "load_requests")
-    pages = input_table(spark, data_dir, "registry_pages")
+    index = discovery.RegistryIndex(input_table(spark, data_dir, "registry_pages"))
     archives = input_table(spark, data_dir, "registry_archives")
-    request = first_loadable_request(requests, pages, archives)
-    return monthly_load(spark, lake, request, pages, archives, export=export)
+    request = first_loadable_request(requests, index, archives)
+    return monthly_load(spark, lake, request, index, archives, export=export)
 
 
 def monthly_backfill(spark: SparkSession, data_dir: str, export: JdbcTarget | None = None) -> DataFrame:
     """Gold after loading every pending request in order on top of the given history."""
-    lake = Lake(S.new_run_dir(spark, "backfill"))
+    lake = history_lake(spark, data_dir, "backfill")
     seed_lake(spark, data_dir, lake)
     requests = input_table(spark, data_dir, "load_requests")
     pages = input_table(spark, data_dir, "registry_pages")

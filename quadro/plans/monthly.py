@@ -61,17 +61,19 @@ class JdbcTarget:
     driver: str | None = None
 
 
-def check_request(request: DataFrame, pages: DataFrame) -> tuple[list[tuple[str, str]], int]:
+def check_request(request: DataFrame, pages) -> tuple[list[tuple[str, str]], int]:
     """Validate one request row; returns its two ``(kind, url)`` archives and the request id.
 
+    ``pages`` is the stored pages or a ``RegistryIndex`` built from them.
     Raises ``RequestRejected`` on any status other than ``ok``.
     """
-    status = discovery.validate_requests(request, pages).first()
+    index = pages if isinstance(pages, discovery.RegistryIndex) else discovery.RegistryIndex(pages)
+    status = discovery.validate_requests(request, index).first()
     if status is None:
         raise ValueError("empty request")
     if status["status"] != "ok":
         raise RequestRejected(status["request_id"], status["status"], list(status["available"]))
-    manifest = discovery.archive_manifest(request, pages).select("kind", "url").collect()
+    manifest = discovery.archive_manifest(request, index).select("kind", "url").collect()
     return [(r["kind"], r["url"]) for r in sorted(manifest)], status["request_id"]
 
 
@@ -173,6 +175,7 @@ def backfill(
     the requests loaded, skipped and already done.
     """
     report = {"loaded": [], "skipped": [], "already_done": []}
+    pages = pages if isinstance(pages, discovery.RegistryIndex) else discovery.RegistryIndex(pages)
     statuses = discovery.validate_requests(requests, pages)
     order = pending_requests(requests, archives).join(statuses, "request_id").orderBy(
         "ano_mes", "requested_at", "request_id"

@@ -191,12 +191,14 @@ def any_foreign_partner(spark: SparkSession, data_dir: str) -> DataFrame:
     return partner_metrics(partner_keys(_raw(spark, data_dir, PARTNERS))).select("cnpj", "flag_socio_estrangeiro")
 
 
-def approx_partner_count(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_partner_count(spark: SparkSession, data_dir: str, rsd: float = 0.05) -> DataFrame:
     """Per cleaned company number: an estimate of its distinct partner documents.
 
     A HyperLogLog++ sketch per company is built map-side and merged, so a
     company holding a large share of all rows costs one sketch per task
-    rather than a shuffle of all its documents.
+    rather than a shuffle of all its documents.  The sketch size grows with
+    1/rsd²: at 0.05 it is about 400 bytes per company, and small groups,
+    counted by linear counting, come out practically exact.
     """
     rows = partner_keys(_raw(spark, data_dir, PARTNERS))
     return rows.groupBy("cnpj").agg(

@@ -47,9 +47,23 @@ def read_parquet(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     return spark.read.parquet(*paths)
 
 
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has task slots.
+
+    A table stored as a single Parquet row group is read by one task however
+    large the cluster; spreading it round-robin lets the cleaning that follows
+    use every slot.  A scan with at least as many splits as slots, which is
+    the case for any large table, is returned unchanged and costs no shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def input_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread_narrow_scan(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
 
 
 def _versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
