@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quadro import session as S
 from quadro.functions import cleaning as C
-from quadro.operators.metrics import company_partner_metrics, partner_metrics
+from quadro.operators.metrics import company_partner_metrics, estimated_partner_counts, partner_metrics
 from quadro.operators.state import (
     COMPANIES,
     PARTNERS,
@@ -191,19 +191,13 @@ def any_foreign_partner(spark: SparkSession, data_dir: str) -> DataFrame:
     return partner_metrics(partner_keys(_raw(spark, data_dir, PARTNERS))).select("cnpj", "flag_socio_estrangeiro")
 
 
-def approx_partner_count(spark: SparkSession, data_dir: str, rsd: float = 0.05) -> DataFrame:
+def approx_partner_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cleaned company number: an estimate of its distinct partner documents.
 
-    A HyperLogLog++ sketch per company is built map-side and merged, so a
-    company holding a large share of all rows costs one sketch per task
-    rather than a shuffle of all its documents.  The sketch size grows with
-    1/rsd²: at 0.05 it is about 400 bytes per company, and small groups,
-    counted by linear counting, come out practically exact.
+    Hot companies (more than 1% of all partner rows) are estimated with a
+    mergeable sketch built map-side; the others are counted exactly.
     """
-    rows = partner_keys(_raw(spark, data_dir, PARTNERS))
-    return rows.groupBy("cnpj").agg(
-        F.approx_count_distinct("documento_socio", rsd).cast("bigint").alias("est_socios")
-    )
+    return estimated_partner_counts(partner_keys(_raw(spark, data_dir, PARTNERS)))
 
 
 def approx_companies_per_month(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
