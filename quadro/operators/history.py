@@ -158,3 +158,24 @@ def departed_partners(partner_rows: DataFrame) -> DataFrame:
         .where(F.col("last_seen") < F.col("company_last_seen"))
         .select("cnpj", "documento_socio", "tipo_socio", "last_seen", "company_last_seen")
     )
+
+
+def field_changes(raw_companies: DataFrame, column: str, strict: bool = True) -> DataFrame:
+    """Every change of one cleaned company column between consecutive months the company appears in.
+
+    Per company and month the row the state keeps for that month is compared
+    with the one of the previous month holding the company (NULL equal to
+    NULL).  Output: ``cnpj, ano_mes, previous_month, old_value, new_value``.
+    Companies with a NULL cleaned number are left out.  The window per
+    company is bounded by the number of months it appears in.
+    """
+    picks = company_month_rows(raw_companies, strict).where(F.col("cnpj").isNotNull()).select("cnpj", LOAD_MONTH, column)
+    w = Window.partitionBy("cnpj").orderBy(LOAD_MONTH)
+    with_prev = picks.select(
+        "cnpj",
+        LOAD_MONTH,
+        F.lag(LOAD_MONTH).over(w).alias("previous_month"),
+        F.lag(column).over(w).alias("old_value"),
+        F.col(column).alias("new_value"),
+    )
+    return with_prev.where(F.col("previous_month").isNotNull() & ~F.col("old_value").eqNullSafe(F.col("new_value")))

@@ -60,6 +60,16 @@ def monthly_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.monthly_change_summary(_companies_raw(spark, data_dir))
 
 
+def company_name_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes of a company's cleaned legal name between consecutive months it appears in."""
+    return history.field_changes(_companies_raw(spark, data_dir), "razao_social")
+
+
+def capital_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes of a company's share capital between consecutive months it appears in."""
+    return history.field_changes(_companies_raw(spark, data_dir), "capital_social")
+
+
 def departed_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partner keys that vanished from later files of their company but stay in the state."""
     return history.departed_partners(_partner_rows_with_month(spark, data_dir))

@@ -61,6 +61,31 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
     return df
 
 
+def read_delimited(
+    spark: SparkSession,
+    paths: Sequence[str],
+    schema: T.StructType | None = None,
+    sep: str = ";",
+    encoding: str = "utf-8",
+    **options: str,
+) -> DataFrame:
+    """Headerless delimited files as one DataFrame, fields bound by position, duplicates kept.
+
+    All paths go to one reader, so Spark splits them into tasks together
+    rather than planning one branch per file.  Without ``schema`` the columns
+    are strings named ``_c0``, ``_c1``...  Reader defaults apply: extra fields
+    are dropped, missing and empty ones are NULL, blank lines are skipped, and
+    a backslash escapes.  An empty list of paths raises ``EmptyInput``.
+    """
+    paths = list(paths)
+    if not paths:
+        raise EmptyInput("no delimited file to read")
+    reader = spark.read.options(header=False, sep=sep, encoding=encoding, **options)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.csv(paths)
+
+
 def input_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables stored as ``<data_dir>/<name>.parquet``."""
     return spread_narrow_scan(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))

@@ -95,3 +95,20 @@ def test_sample_export_caps_rows(spark):
     storage.single_csv_sample(spark.range(2000).withColumn("v", F.col("id") * 2), folder, n=500)
     back = spark.read.option("header", True).csv(folder)
     assert back.count() == 500 and back.distinct().count() == 500
+
+
+def test_read_delimited_files_binds_by_position_and_refuses_empty_list(spark, tmp_path):
+    from quadro.schemas import COMPANY_RAW_SCHEMA
+
+    # invented company lines, one file in UTF-8 and one in ISO-8859-1
+    (tmp_path / "a.EMPRECSV").write_text('"1";"joão";"2062";"49";"1,00";"03";"extra"\n\n"2";"b"\n', encoding="utf-8")
+    (tmp_path / "b.EMPRECSV").write_bytes('"3";"ção";"1";"1";"2,00";""\n'.encode("iso-8859-1"))
+    utf = storage.read_delimited(spark, [str(tmp_path / "a.EMPRECSV")], COMPANY_RAW_SCHEMA)
+    got = {r.cnpj: r for r in utf.collect()}
+    assert set(got) == {"1", "2"} and got["1"].razao_social == "joão" and got["2"].natureza_juridica is None
+    latin = storage.read_delimited(spark, [str(tmp_path / "b.EMPRECSV")], COMPANY_RAW_SCHEMA, encoding="iso-8859-1")
+    assert latin.first().razao_social == "ção" and latin.first().cod_porte is None
+    both = storage.read_delimited(spark, [str(tmp_path / "a.EMPRECSV"), str(tmp_path / "a.EMPRECSV")])
+    assert both.count() == 4 and both.columns[0] == "_c0"
+    with pytest.raises(storage.EmptyInput):
+        storage.read_delimited(spark, [])
