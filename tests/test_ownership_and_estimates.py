@@ -133,3 +133,12 @@ def test_hot_companies_are_sketched_and_null_key_kept(spark):
     assert abs(got[None] - 50) <= 0.25 * 50
     assert got["empty"] == 0
     assert all(got[f"c{i}"] == i % 4 for i in range(40) if i % 4)
+
+
+def test_groups_on_a_long_chain_settle_in_few_rounds(spark):
+    chain = [(f"{i:08d}", f"{i + 1:08d}") for i in range(200)]
+    work = S.new_run_dir(spark, "t-chain")
+    got = {r.cnpj: r.group_id for r in ownership.company_groups(spark, spark.createDataFrame(chain, EDGE_SCHEMA), work).collect()}
+    assert set(got.values()) == {"00000000"} and len(got) == 201
+    rounds = [name for name, _ in S.list_children(spark, f"{work}/labels")]
+    assert len(rounds) <= 12
