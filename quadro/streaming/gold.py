@@ -75,9 +75,16 @@ class GoldRefresher:
     def _done_marker(self, batch_id: int) -> str:
         return f"{self.root}/_batches/batch={batch_id}.done"
 
-    def _fold(self, spark, entity: Entity, incoming: DataFrame) -> DataFrame:
+    def _fold(self, spark, entity: Entity, incoming: DataFrame) -> DataFrame | None:
+        """The state of ``entity`` with the batch folded in (written as a new version).
+
+        A batch without rows of the entity leaves its state as it is.
+        """
         root = self.state_root(entity)
-        if storage.table_exists(spark, root):
+        exists = storage.table_exists(spark, root)
+        if incoming.isEmpty():
+            return storage.read_table(spark, root) if exists else None
+        if exists:
             incoming = storage.read_table(spark, root).unionByName(incoming)
         state = latest_rows(incoming, entity)
         path = storage.write_version(state, root, [LOAD_MONTH])
@@ -96,6 +103,11 @@ class GoldRefresher:
             )
             companies = self._fold(spark, COMPANIES, _rows_of(batch, COMPANIES))
             partners = self._fold(spark, PARTNERS, _rows_of(batch, PARTNERS))
+            if companies is None:
+                S.write_marker(spark, self._done_marker(batch_id), "")
+                return
+            if partners is None:
+                partners = spark.createDataFrame([], "cnpj string, tipo_socio int, documento_socio string")
             fresh = company_partner_metrics(
                 companies.join(touched, companies["cnpj"].eqNullSafe(touched["cnpj"]), "left_semi"),
                 partners.join(touched, "cnpj", "left_semi"),
