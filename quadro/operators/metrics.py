@@ -113,10 +113,13 @@ def hot_keys(rows: DataFrame, key: str, share: float, min_rows: int = 10000) ->
     construction and safe to use as a literal filter.  Row counts are
     combined map-side.
     """
-    per_key = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    total = per_key.agg(F.sum("n")).first()[0] or 0
-    threshold = max(total * share, min_rows)
-    return [r[key] for r in per_key.where(F.col("n") > threshold).select(key).collect()]
+    per_key = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).persist()
+    try:
+        total = per_key.agg(F.sum("n")).first()[0] or 0
+        threshold = max(total * share, min_rows)
+        return [r[key] for r in per_key.where(F.col("n") > threshold).select(key).collect()]
+    finally:
+        per_key.unpersist()
 
 
 def _key_in(column: str, values: list) -> F.Column:
