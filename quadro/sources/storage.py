@@ -123,6 +123,26 @@ def read_table(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- replacing
 
 
+def balanced_for(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows regrouped so that a partitioned write makes a few well-sized files per partition.
+
+    Without this every task writes one file into every partition it holds
+    rows of: hash-partitioned rows put every month in every task, which
+    makes tasks × months small files.  The rebalance shuffle groups rows by
+    the partition columns and lets adaptive execution split a large
+    partition (the newest month, say) and merge small ones into files of
+    the advisory size.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
+def _write(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    writer = balanced_for(df, partition_by).write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
 def write_version(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as the next version of the table at ``root`` and return that version's path."""
     spark = df.sparkSession
@@ -130,20 +150,14 @@ def write_version(df: DataFrame, root: str, partition_by: Sequence[str] = ()) ->
     existing = _versions(spark, root)
     number = (existing[-1][0] + 1) if existing else 1
     path = f"{root}/{VERSION_PREFIX}{number:06d}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    _write(df, path, partition_by)
     return path
 
 
 def write_pending(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` beside the table at ``root`` without making it current; see ``publish_pending``."""
     path = f"{root.rstrip('/')}/_pending-{uuid.uuid4().hex[:12]}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    _write(df, path, partition_by)
     return path
 
 
@@ -213,7 +227,7 @@ def partitioned_append(df: DataFrame, path: str, partition_by: str = "ano_mes",
         if stored is not None:
             check_schema(df.schema, stored)
     cols = [c for c in df.columns if c != partition_by] + [partition_by]
-    df.select(*cols).write.mode("append").partitionBy(partition_by).parquet(path)
+    balanced_for(df.select(*cols), [partition_by]).write.mode("append").partitionBy(partition_by).parquet(path)
 
 
 def partition_path_append(df: DataFrame, table_root: str, month: str, partition_by: str = "ano_mes") -> str:
