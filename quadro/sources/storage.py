@@ -48,15 +48,17 @@ def read_parquet(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
 
 
 def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has task slots.
+    """Spread a scan that would keep most of the cluster idle.
 
     A table stored as a single Parquet row group is read by one task however
     large the cluster; spreading it round-robin lets the cleaning that follows
-    use every slot.  A scan with at least as many splits as slots, which is
-    the case for any large table, is returned unchanged and costs no shuffle.
+    use every slot.  Only scans that fill less than an eighth of the task
+    slots are spread.  A large table is split by the reader into many more
+    pieces than that (one per 128 MB by default) and is returned unchanged,
+    at no shuffle.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    if df.rdd.getNumPartitions() * 8 <= slots:
         return df.repartition(slots)
     return df
 
