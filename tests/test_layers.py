@@ -149,3 +149,37 @@ def test_initial_load_refuses_an_existing_table(spark):
     storage.initial_load(df, root)
     with pytest.raises(FileExistsError):
         storage.initial_load(df, root)
+
+
+# A second, invented shard of the same month: two more companies and their partners.
+SECOND_COMPANIES = '"00000007";"eta";"2062";"49";"2,00";"03"\n"00000008";"theta";"2062";"49";"3,00";"01"\n'
+SECOND_PARTNERS = '"00000007";"2";"ivo";"***444444**";"49"\n"00000007";"2";"jia";"***555555**";"49"\n"00000001";"2";"kai";"***666666**";"49"\n'
+
+
+def test_two_shards_of_one_month_in_separate_runs(spark, month_inputs):
+    pages, archives = month_inputs
+    pages = pages.union(
+        spark.createDataFrame(
+            [(3, ROOT + "2025-09/", '<a href="Empresas1.zip">e</a><a href="Socios1.zip">s</a><a href="Empresas2.zip">e</a><a href="Socios2.zip">s</a>', T0 + dt.timedelta(hours=1))],
+            pages.schema,
+        )
+    )
+    archives = archives.union(
+        spark.createDataFrame(
+            [
+                (12, ROOT + "2025-09/Empresas2.zip", "Empresas2.zip", "2025-09", T0, bytearray(make_zip({"E2": SECOND_COMPANIES.encode()}))),
+                (13, ROOT + "2025-09/Socios2.zip", "Socios2.zip", "2025-09", T0, bytearray(make_zip({"S2": SECOND_PARTNERS.encode()}))),
+            ],
+            archives.schema,
+        )
+    )
+    lake = Lake(S.new_run_dir(spark, "test-two-shards"))
+    monthly_load(spark, lake, request(spark, 1, "2025-09", 1, 1), pages, archives)
+    gold = gold_dict(monthly_load(spark, lake, request(spark, 2, "2025-09", 2, 2), pages, archives))
+    expected = dict(EXPECTED_GOLD)
+    expected["00000001"] = (3, True, True)
+    expected["00000007"] = (2, False, True)
+    expected["00000008"] = (0, False, False)
+    assert gold == expected
+    assert spark.read.parquet(lake.bronze("companies")).count() == 9
+    assert storage.read_table(spark, lake.silver("partners")).count() == 13
