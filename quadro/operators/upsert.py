@@ -70,3 +70,17 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], null
     t, s = target.alias("t"), src.alias("s")
     kept = t.join(s, key_condition("t", "s", keys, null_safe), "left_anti")
     return src.unionByName(kept.select(*target.columns))
+
+
+def upsert_newest(target: DataFrame, source: DataFrame, keys: Sequence[str], month: str = LOAD_MONTH) -> DataFrame:
+    """Null-safe upsert in which the newest month wins: a source row replaces a target row
+    only when its month is not older, so loading an old month late changes nothing newer.
+
+    Both sides go through one shuffle on the key (NULL keys equal), and per key
+    the row of the greatest month survives, the source's on a tie.  Nothing is
+    deleted.  Both sides must be unique on ``keys``.
+    """
+    tag = "__from_source"
+    both = target.withColumn(tag, F.lit(0)).unionByName(source.select(*target.columns).withColumn(tag, F.lit(1)))
+    order = [F.col(month).desc_nulls_last(), F.col(tag).desc()]
+    return dedup_by_key(both, keys, order).drop(tag)

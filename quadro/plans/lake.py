@@ -26,7 +26,7 @@ from quadro.functions.cleaning import load_time_literal
 from quadro.operators.metrics import company_partner_metrics
 from quadro.operators.normalize import with_load_metadata
 from quadro.operators.state import Entity, latest_rows, stamp
-from quadro.operators.upsert import merge_upsert
+from quadro.operators.upsert import merge_upsert, upsert_newest
 from quadro.schemas import COMPANY_RAW_SCHEMA, LOAD_MONTH, LOAD_TIME, PARTNER_RAW_SCHEMA
 from quadro.sources import storage
 from quadro.sources.archives import parse_lines, unzip_archives
@@ -146,19 +146,24 @@ def silver_merge(
     """Upsert cleaned rows into the current-state table of ``entity``; returns the written version.
 
     The rows are first reduced to one per key (the newest month wins).  When
-    no table exists the rows create it, partitioned by month; otherwise the
-    new version holds every incoming row plus every stored row whose key no
-    incoming row has.  Nothing is deleted.  With ``null_safe`` a NULL key
-    matches a NULL key, so rerunning a month adds no rows.  The previous
-    version stays readable until the new one is committed.
+    no table exists the rows create it, partitioned by month.  Otherwise, with
+    ``null_safe`` (the default), NULL keys match each other and per key the
+    row of the greatest month is kept, the incoming one on a tie: a rerun of a
+    month adds no rows, and a month loaded late never replaces a newer row.
+    Without ``null_safe`` keys compare with ``=`` and every incoming row
+    replaces its match.  Nothing is deleted.  The previous version stays
+    readable until the new one is committed.
     """
     source = stamp(latest_rows(cleaned, entity), entity, load_time)
     if not storage.table_exists(spark, table_root):
         return storage.initial_load(source, table_root)
+    target = storage.read_table(spark, table_root)
+    if null_safe:
+        merged = upsert_newest(target, source, entity.key)
+        return storage.write_version(merged, table_root, [LOAD_MONTH])
     source = source.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        target = storage.read_table(spark, table_root)
-        merged = merge_upsert(target, source, entity.key, null_safe=null_safe)
+        merged = merge_upsert(target, source, entity.key)
         return storage.write_version(merged, table_root, [LOAD_MONTH])
     finally:
         source.unpersist()

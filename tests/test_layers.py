@@ -183,3 +183,36 @@ def test_two_shards_of_one_month_in_separate_runs(spark, month_inputs):
     assert gold == expected
     assert spark.read.parquet(lake.bronze("companies")).count() == 9
     assert storage.read_table(spark, lake.silver("partners")).count() == 13
+
+
+def test_month_loaded_late_does_not_replace_newer_rows(spark, month_inputs):
+    pages, archives = month_inputs
+    # an invented older month in which company 00000002 had another size code and one more partner
+    old_companies = '"00000002";"beta antiga";"2135";"50";"0,00";"05"\n"00000009";"iota";"2062";"49";"1,00";"03"\n'
+    old_partners = '"00000002";"2";"lia";"***777777**";"49"\n'
+    pages = pages.union(
+        spark.createDataFrame(
+            [
+                (4, ROOT, '<a href="2025-08/">m</a><a href="2025-09/">m</a>', T0 + dt.timedelta(hours=1)),
+                (5, ROOT + "2025-08/", '<a href="Empresas1.zip">e</a><a href="Socios1.zip">s</a>', T0),
+            ],
+            pages.schema,
+        )
+    )
+    archives = archives.union(
+        spark.createDataFrame(
+            [
+                (14, ROOT + "2025-08/Empresas1.zip", "Empresas1.zip", "2025-08", T0, bytearray(make_zip({"E": old_companies.encode()}))),
+                (15, ROOT + "2025-08/Socios1.zip", "Socios1.zip", "2025-08", T0, bytearray(make_zip({"S": old_partners.encode()}))),
+            ],
+            archives.schema,
+        )
+    )
+    lake = Lake(S.new_run_dir(spark, "test-late-month"))
+    monthly_load(spark, lake, request(spark, 1, "2025-09", 1, 1), pages, archives)
+    gold = gold_dict(monthly_load(spark, lake, request(spark, 2, "2025-08", 1, 1), pages, archives))
+    companies = {r.cnpj: r for r in storage.read_table(spark, lake.silver("companies")).collect()}
+    assert companies["00000002"].razao_social == "BETA ME" and companies["00000002"].ano_mes == "2025-09"
+    assert companies["00000009"].ano_mes == "2025-08"
+    assert gold["00000002"] == (2, False, True)
+    assert gold["00000009"] == (0, False, False)
