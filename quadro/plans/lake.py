@@ -89,12 +89,11 @@ def archive_rows(archives: DataFrame, entity: str, month: str, load_time: int, e
 
     Every member of every archive is read, at any depth and with any name.
     A ZIP member can only be inflated front to back, so one archive is
-    unpacked by one task; its lines are then spread round-robin over all
-    task slots, so that parsing and writing a shard holding a large share of
-    the month do not stay in that one task.
+    unpacked (and its lines bound, on the JVM) by one task; the appends that
+    take these rows rebalance them before writing, so a shard holding a
+    large share of the month is written by many tasks in well-sized files.
     """
     lines = unzip_archives(archives, encoding=encoding)
-    lines = lines.repartition(archives.sparkSession.sparkContext.defaultParallelism)
     rows = parse_lines(lines, RAW_LAYOUT[entity])
     return with_load_metadata(rows, month, load_time)
 
