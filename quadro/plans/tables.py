@@ -1,9 +1,7 @@
-"""Storage jobs: appends, partition-path appends, overwrites, schema checks, filters and exports."""
+"""Storage jobs: appends, partition-path appends, overwrites, filters, previews and exports."""
 
 from __future__ import annotations
 
-import logging
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +13,6 @@ from quadro.schemas import LOAD_MONTH, PARTNER_SILVER_SCHEMA, with_metadata
 from quadro.sources import storage
 from quadro.sources.storage import input_table
 
-log = logging.getLogger(__name__)
-
 
 def month_filter(df: DataFrame, month: str) -> DataFrame:
     """Rows of one load month; on a table partitioned by month only that partition is read."""
@@ -72,29 +68,6 @@ def table_overwrite_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.read_table(spark, location)
 
 
-SCHEMA_SPLIT_MONTH = "2024-01"
-
-
-def schema_checked_appends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A month-partitioned table receiving one valid append and two refused ones; read back."""
-    raw = input_table(spark, data_dir, "companies_raw")
-    path = f"{S.new_run_dir(spark, 'schema-checked')}/companies"
-    storage.partitioned_append(raw.where(F.col(LOAD_MONTH) < SCHEMA_SPLIT_MONTH), path)
-    storage.partitioned_append(raw.where(F.col(LOAD_MONTH) >= SCHEMA_SPLIT_MONTH), path)
-    refused = [
-        raw.withColumn("ente_federativo", F.lit(None).cast(T.StringType())),
-        raw.withColumn("capital_social", F.col("capital_social").try_cast("double")),
-    ]
-    for batch in refused:
-        try:
-            storage.partitioned_append(batch, path)
-        except storage.SchemaMismatch as err:
-            log.info("%s", err)
-        else:
-            raise AssertionError("an append with a different schema was accepted")
-    return spark.read.parquet(path)
-
-
 FILTER_MONTH = "2024-05"
 PREVIEW_MONTH = "2025-09"
 PREVIEW_ROWS = 20
