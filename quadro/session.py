@@ -15,24 +15,33 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Where the folder chosen for a local session without a checkpoint folder is remembered.
+LOCAL_WORK_CONF = "quadro.local.workDir"
 
 
 def work_root(spark: SparkSession) -> str:
-    """Return the shared folder for intermediate tables, setting one up locally if needed."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    """Return the shared folder for intermediate tables, choosing one for a local session if needed.
+
+    The folder is ``spark.checkpoint.dir`` when the session names one, else the
+    context's checkpoint folder.  A local session with neither gets a private
+    temporary folder, which also becomes its checkpoint folder; a cluster
+    session with neither is refused, as a machine-local folder would not be
+    seen by the executors.
+    """
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.conf.get(LOCAL_WORK_CONF, None)
+    context = spark.sparkContext
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+        jdir = context._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; jobs need a folder shared by all executors"
             )
         root = tempfile.mkdtemp(prefix="quadro-work-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
-        spark.sparkContext.setCheckpointDir(root)
+        spark.conf.set(LOCAL_WORK_CONF, root)
+    if context._jsc.sc().getCheckpointDir().isEmpty():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

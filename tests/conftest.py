@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
-import tempfile
 from collections import Counter
 from pathlib import Path
 
@@ -24,7 +23,6 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def spark():
-    work = tempfile.mkdtemp(prefix="quadro-tests-")
     session = (
         SparkSession.builder.master("local[4]")
         .appName("quadro-tests")
@@ -32,7 +30,6 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.checkpoint.dir", work)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
