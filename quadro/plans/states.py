@@ -1,8 +1,8 @@
 """Current-state and per-company metric jobs over the raw history.
 
 The raw tables are Bronze.  These jobs derive Silver (current state per key)
-and Gold (per-company partner metrics) from them, write what a job's
-contract says it writes, and return what they computed.
+and Gold (per-company partner metrics) from them, write the tables their
+descriptions name, and return what they computed.
 """
 
 from __future__ import annotations
