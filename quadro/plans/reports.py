@@ -118,3 +118,11 @@ def company_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Economic groups: companies connected by corporate ownership, labelled by their smallest number."""
     work = S.new_run_dir(spark, "company-groups")
     return ownership.company_groups(spark, _edges(spark, data_dir), work)
+
+
+def economic_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Economic groups with their size, current companies, targets and foreign-partnered members."""
+    work = S.new_run_dir(spark, "group-summary")
+    groups = ownership.company_groups(spark, _edges(spark, data_dir), work)
+    gold = metrics.company_partner_metrics(company_size_state(_companies_raw(spark, data_dir)), partner_keys(_partners_raw(spark, data_dir)))
+    return ownership.group_summary(groups, gold)

@@ -142,3 +142,23 @@ def test_groups_on_a_long_chain_settle_in_few_rounds(spark):
     assert set(got.values()) == {"00000000"} and len(got) == 201
     rounds = [name for name, _ in S.list_children(spark, f"{work}/labels")]
     assert len(rounds) <= 12
+
+
+def test_group_summary_matches_plain_counting(spark, sf001):
+    groups = {r.cnpj: r.group_id for r in reports.company_groups(spark, sf001).collect()}
+    gold = {r.cnpj: r for r in states.gold_company_partners(spark, sf001).collect() if r.cnpj is not None}
+    expected = {}
+    for cnpj, gid in groups.items():
+        row = expected.setdefault(gid, [0, 0, 0, 0, 0])
+        row[0] += 1
+        g = gold.get(cnpj)
+        if g is not None:
+            row[1] += 1
+            row[2] += int(g.doc_alvo is True)
+            row[3] += int(g.flag_socio_estrangeiro)
+            row[4] += g.qtde_socios
+    got = {
+        r.group_id: [r.n_members, r.n_current, r.n_targets, r.n_foreign, r.n_partner_documents]
+        for r in reports.economic_group_summary(spark, sf001).collect()
+    }
+    assert got == expected
