@@ -116,3 +116,24 @@ def test_streaming_gold_equals_batch_gold_after_restart(spark, sf0001):
     got = storage.read_table(spark, f"{run}/tables/gold")
     expected = gold_from_raw(input_table(spark, sf0001, "companies_raw"), input_table(spark, sf0001, "partners_raw"))
     assert_same_rows(spark_rows(got), spark_rows(expected))
+
+
+def test_backfill_gold_equals_gold_over_history_and_loaded_archives(spark, sf001):
+    from quadro.plans.lake import archive_rows
+    from quadro.plans.loads import history_lake
+    from quadro.sources import discovery
+
+    requests, pages, archives = _inputs(spark, sf001)
+    lake = history_lake(spark, sf001, "test-backfill-history")
+    seed_lake(spark, sf001, lake)
+    report = backfill(spark, lake, requests, pages, archives)
+    assert report["loaded"]
+    manifest = discovery.archive_manifest(requests, pages).where(F.col("request_id").isin(report["loaded"])).collect()
+    months = {r.request_id: r.ano_mes for r in requests.collect()}
+    raw = {"companies": input_table(spark, sf001, "companies_raw"), "partners": input_table(spark, sf001, "partners_raw")}
+    for i, row in enumerate(sorted(manifest, key=lambda r: (months[r.request_id], r.request_id, r.kind))):
+        entity = "companies" if row.kind == "empresas" else "partners"
+        added = archive_rows(archives.where(F.col("url") == row.url), entity, months[row.request_id], 4_000_000_000_000_000 + i)
+        raw[entity] = raw[entity].unionByName(added)
+    expected = gold_from_raw(raw["companies"], raw["partners"])
+    assert_same_rows(spark_rows(storage.read_table(spark, lake.gold)), spark_rows(expected))
