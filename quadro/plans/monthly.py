@@ -132,7 +132,8 @@ def _stage(spark, lake, archives, request_id, month, urls) -> dict:
         entity = ENTITY_OF_KIND[kind]
         rows = archive_rows(select_archives(archives, url), entity.name, month, load_time)
         cols = [c for c in rows.columns if c != "ano_mes"] + ["ano_mes"]
-        rows.select(*cols).write.mode("errorifexists").partitionBy("ano_mes").parquet(f"{attempt}/{entity.name}")
+        staged = storage.balanced_for(rows.select(*cols), ["ano_mes"])
+        staged.write.mode("errorifexists").partitionBy("ano_mes").parquet(f"{attempt}/{entity.name}")
     info = {"attempt": attempt, "load_time": load_time, "month": month}
     S.write_marker(spark, _marker(lake, request_id, "staged"), json.dumps(info))
     return info
@@ -196,7 +197,7 @@ def backfill(
             continue
         missing = [url for _, url, ok in manifest[rid] if not ok]
         if missing:
-            report["skipped"].append({"request_id": rid, "status": "missing_download", "available": missing})
+            report["skipped"].append({"request_id": rid, "status": "missing_download", "missing": missing})
             log.warning("request %s skipped: archives not downloaded: %s", rid, missing)
             continue
         urls = sorted((kind, url) for kind, url, _ in manifest[rid])
