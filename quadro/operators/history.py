@@ -179,3 +179,27 @@ def field_changes(raw_companies: DataFrame, column: str, strict: bool = True) ->
         F.col(column).alias("new_value"),
     )
     return with_prev.where(F.col("previous_month").isNotNull() & ~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
+def partner_tenure(partner_rows: DataFrame) -> DataFrame:
+    """Per partner key: the first and last month its company's files held it, and whether the
+    company's newest partner file still does.
+
+    ``partner_rows`` are cleaned partner rows with ``ano_mes``; NULL-cnpj rows are
+    ignored and NULL key parts are equal.  Two map-side-combined aggregates and
+    one join on ``cnpj``; a company with many partners is spread by the
+    adaptive skew join.
+    """
+    rows = partner_rows.where(F.col("cnpj").isNotNull())
+    keys = rows.groupBy("cnpj", "documento_socio", "tipo_socio").agg(
+        F.min(LOAD_MONTH).alias("first_month"), F.max(LOAD_MONTH).alias("last_month")
+    )
+    companies = rows.groupBy("cnpj").agg(F.max(LOAD_MONTH).alias("company_last_month"))
+    return keys.join(companies, "cnpj").select(
+        "cnpj",
+        "documento_socio",
+        "tipo_socio",
+        "first_month",
+        "last_month",
+        (F.col("last_month") == F.col("company_last_month")).alias("still_present"),
+    )

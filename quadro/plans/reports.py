@@ -75,6 +75,11 @@ def departed_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.departed_partners(_partner_rows_with_month(spark, data_dir))
 
 
+def partner_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each partner key entered and last appeared on its company's partner board."""
+    return history.partner_tenure(_partner_rows_with_month(spark, data_dir))
+
+
 def orphan_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies with partners that never appear in a company file."""
     return audits.orphan_partners(_companies_raw(spark, data_dir), _partners_raw(spark, data_dir))
