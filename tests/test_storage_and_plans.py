@@ -112,3 +112,12 @@ def test_read_delimited_files_binds_by_position_and_refuses_empty_list(spark, tm
     assert both.count() == 4 and both.columns[0] == "_c0"
     with pytest.raises(storage.EmptyInput):
         storage.read_delimited(spark, [])
+
+
+def test_sample_export_rows_are_distinct_rows_of_the_partner_state(spark, sf001):
+    from quadro.operators.state import PARTNERS, current_state
+
+    sample = tables.silver_sample_export(spark, sf001)
+    assert sample.count() == tables.SAMPLE_ROWS and sample.distinct().count() == tables.SAMPLE_ROWS
+    state = current_state(input_table(spark, sf001, "partners_raw"), PARTNERS).drop("dataCarga")
+    assert sample.drop("dataCarga").exceptAll(state).isEmpty()
