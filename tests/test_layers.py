@@ -216,3 +216,16 @@ def test_month_loaded_late_does_not_replace_newer_rows(spark, month_inputs):
     assert companies["00000009"].ano_mes == "2025-08"
     assert gold["00000002"] == (2, False, True)
     assert gold["00000009"] == (0, False, False)
+
+
+def test_lake_bronze_is_history_plus_appended_rows(spark, sf001, month_inputs):
+    from quadro.plans.loads import history_lake
+    from quadro.sources.storage import input_table
+
+    pages, archives = month_inputs
+    lake = history_lake(spark, sf001, "test-history-lake")
+    monthly_load(spark, lake, request(spark, 1, "2025-09", 1, 1), pages, archives)
+    history = input_table(spark, sf001, "companies_raw").count()
+    assert lake.bronze_rows(spark, "companies").count() == history + 7
+    with pytest.raises(storage.EmptyInput):
+        Lake(S.new_run_dir(spark, "test-empty-lake")).bronze_rows(spark, "partners")
