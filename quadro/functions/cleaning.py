@@ -105,14 +105,17 @@ def clean_document(c: ColumnOrName) -> Column:
 
 
 def digits_only(c: ColumnOrName) -> Column:
+    """Keep only the ASCII digits 0-9."""
     return F.regexp_replace(_col(c), "[^0-9]", "")
 
 
 def has_six_nines(c: ColumnOrName) -> Column:
+    """True when the digits hold six nines in a row anywhere."""
     return digits_only(c).contains(SIX_NINES)
 
 
 def all_fourteen_nines(c: ColumnOrName) -> Column:
+    """True when the digits are exactly fourteen nines."""
     return digits_only(c) == F.lit(FOURTEEN_NINES)
 
 

@@ -169,6 +169,7 @@ def silver_merge(
 
 
 def gold_rows(companies: DataFrame, partners: DataFrame) -> DataFrame:
+    """The Gold rows for the given current company and partner states."""
     return company_partner_metrics(companies, partners)
 
 

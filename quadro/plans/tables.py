@@ -90,6 +90,7 @@ CSV_READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "nullValue
 
 
 def read_sample(spark: SparkSession, file_path: str, schema: T.StructType) -> DataFrame:
+    """Read a sample written by ``single_csv_sample`` back with its schema, empty strings and NULLs kept apart."""
     return spark.read.options(**CSV_READ_OPTIONS).option(
         "timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
     ).schema(schema).csv(file_path)

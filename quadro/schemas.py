@@ -71,6 +71,7 @@ METADATA_FIELDS = [
 
 
 def with_metadata(schema: T.StructType) -> T.StructType:
+    """The layout followed by the load-time and load-month columns."""
     return T.StructType(list(schema.fields) + METADATA_FIELDS)
 
 

@@ -60,6 +60,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists at ``path``."""
     return bool(_fs(spark, path).exists(_jpath(spark, path)))
 
 
@@ -86,10 +87,12 @@ def list_files_recursive(spark: SparkSession, path: str) -> list[str]:
 
 
 def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create ``path`` and any missing parent folders."""
     _fs(spark, path).mkdirs(_jpath(spark, path))
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
+    """Move ``src`` to ``dst``, creating the parent of ``dst`` if needed; True on success."""
     fs = _fs(spark, src)
     parent = _jpath(spark, dst).getParent()
     if parent is not None and not fs.exists(parent):
@@ -113,6 +116,7 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
+    """The text of a marker file, or None when there is none."""
     fs = _fs(spark, path)
     jp = _jpath(spark, path)
     if not fs.exists(jp):

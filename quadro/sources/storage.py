@@ -43,6 +43,7 @@ class EmptyInput(ValueError):
 
 
 def read_parquet(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """One or several Parquet paths read as one table."""
     paths = [path] if isinstance(path, str) else list(path)
     return spark.read.parquet(*paths)
 
@@ -111,6 +112,7 @@ def current_version(spark: SparkSession, root: str) -> str | None:
 
 
 def table_exists(spark: SparkSession, root: str) -> bool:
+    """Whether a replaced table has a committed version at ``root``."""
     return current_version(spark, root) is not None
 
 

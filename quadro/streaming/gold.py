@@ -27,6 +27,7 @@ from quadro.sources import storage
 
 
 def raw_stream(spark: SparkSession, folder: str, glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw rows arriving as Parquet files matching ``glob`` in ``folder``."""
     reader = spark.readStream.format("parquet").option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -125,6 +126,7 @@ class GoldRefresher:
 
 
 def start_refresh(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True):
+    """Start the stream that folds arriving rows into the state and refreshes Gold."""
     writer = stream.writeStream.foreachBatch(GoldRefresher(root)).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
