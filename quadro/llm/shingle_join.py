@@ -5,9 +5,10 @@ shingles reaches 0.8.  The join never compares all pairs:
 
 1. Documents with equal sets become one node.
 2. Each node puts its shingles in one global order, rare ones first.  Two sets
-   that link must share a shingle in their prefixes, the first fifth or so, so
-   nodes are grouped by shared prefix shingles.  Very common passages come last
-   in the order and hardly ever reach a prefix.
+   that link must share a shingle in the first ninth of the smaller and the
+   first fifth of the larger one, and their sizes must be close.  Nodes are
+   grouped by such matches.  Common passages come last in the order and hardly
+   ever reach a prefix.
 3. Inside a group, length, suffix and positional filters discard most pairs;
    what is left is counted exactly, each pair once, and pairs already connected
    are skipped.  Only links that connect something new leave the task.
@@ -33,11 +34,13 @@ from quadro.llm.text_blocks import Words, mix, text_blocks, windows
 
 SHINGLE_WORDS = 5
 #: Shingles whose frequency ranks them in the global order; all others count as rare.
-COMMON_SHINGLES = 1 << 17
+COMMON_SHINGLES = 1 << 20
 #: Shingles (eight bytes each) that one task compares at a time.
 PART_SHINGLES = 1 << 20
 PIVOTS = 64
 BINS = 16
+#: Largest ratio of linked sizes, and of the sizes that one node may stand for while nodes are grouped.
+RATIO, STAND_IN = 1.25, 1.1
 
 
 def _sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -100,58 +103,63 @@ def common_shingles(docs: DataFrame, most: int = COMMON_SHINGLES) -> tuple[np.nd
         if total > most:
             break
         least = row["level"]
-    kept = counts.where(F.floor(F.log2("documents") * 8) >= least).toPandas()
-    shingle = kept["shingle"].to_numpy(np.int64).view(np.uint64)
+    kept = counts.where(F.floor(F.log2("documents") * 8) >= least).toArrow()
+    shingle = kept["shingle"].to_numpy().astype(np.int64).view(np.uint64)
     order = np.argsort(shingle)
-    level = np.clip(np.log2(np.maximum(kept["documents"].to_numpy(float), 1)) * 6, 1, 255)
+    level = np.clip(np.log2(kept["documents"].to_numpy().astype(float)) * 6, 1, 255)
     return shingle[order], level[order].astype(np.uint8)
 
 
 def _postings(batches: Iterator[pa.RecordBatch], order) -> Iterator[pa.RecordBatch]:
-    """Rows ``(token, node)``: nodes that share a prefix shingle share a token, directly or through others.
+    """Rows ``(token, place, node)``: a node for each shingle of its prefix.
 
-    Where nodes of one batch share a shingle, only the first keeps it; the
-    others share a token with that first node instead.  A shingle thus leaves
-    a batch once, however many documents hold it.
+    ``place`` is twice the size of the set, plus one where the shingle lies
+    beyond the part that the smaller set of a pair needs.  Where nodes of
+    nearly one size share a shingle within a batch, the first stands in for
+    the others, which share a token of their own with it.  However many
+    documents hold a shingle, a batch thus passes on only a few rows for it.
     """
     common, level = order.value
     for batch in batches:
-        prefixes, nodes = [], []
+        prefixes, nodes, sizes = [], [], []
         for _, shingles in _sets(batch["text"]):
             if len(shingles):
                 prefixes.append(_in_order(shingles, common, level)[: _prefix_length(len(shingles))])
                 nodes.append(_node(shingles))
+                sizes.append(len(shingles))
         if not nodes:
             continue
-        token = np.concatenate(prefixes)
-        node = np.repeat(np.array(nodes, np.int64), [len(p) for p in prefixes])
-        by_token = np.argsort(token, kind="stable")
-        token, node = token[by_token].view(np.int64), node[by_token]
-        leads = np.append(True, token[1:] != token[:-1])
-        leader = node[np.flatnonzero(leads)][np.cumsum(leads) - 1]
+        lengths, size = np.array([len(p) for p in prefixes]), np.array(sizes)
+        token = np.concatenate(prefixes).view(np.int64)
+        at = np.arange(len(token)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        node, size = np.repeat(np.array(nodes, np.int64), lengths), np.repeat(size, lengths)
+        place = 2 * size + (at > size - (8 * size + 8) // 9)
+        band = (np.log(size) / np.log(STAND_IN)).astype(np.int64)
+        in_order = np.lexsort((place, place & 1, band, token))
+        token, place, node, band = token[in_order], place[in_order], node[in_order], band[in_order]
+        leads = np.append(True, (token[1:] != token[:-1]) | (band[1:] != band[:-1]))
+        leader = node[leads][np.cumsum(leads) - 1]
         apart = leader != node
-        pairs = np.unique(np.stack([leader[apart], node[apart]], 1), axis=0) if apart.any() else np.zeros((0, 2), np.int64)
+        pairs = np.unique(np.stack([leader[apart], node[apart]], 1), axis=0)
         heads = np.unique(pairs[:, 0])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([token[leads], pairs[:, 0], heads])), pa.array(np.concatenate([node[leads], pairs[:, 1], heads]))], ["token", "node"]
-        )
+        own_token = np.concatenate([pairs[:, 0], heads])
+        columns = [np.append(token[leads], own_token), np.append(place[leads], np.full(len(own_token), 2)), np.concatenate([node[leads], pairs[:, 1], heads])]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["token", "place", "node"])
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by token: an edge from each node to the first node of its token."""
-    last_token, last_node = None, None
+    """From rows sorted by token and place: an edge from each node to the next smaller one that it might link to."""
+    last = np.zeros((3, 0), np.int64)
     for batch in batches:
-        token, node = batch["token"].to_numpy(), batch["node"].to_numpy()
+        token, place, node = np.concatenate([last, np.stack([c.to_numpy() for c in batch.columns])], 1)
         if not len(token):
             continue
-        leads = np.append(True, token[1:] != token[:-1])
-        lead_node = node[leads].copy()
-        if token[0] == last_token:
-            lead_node[0] = last_node
-        leader = lead_node[np.cumsum(leads) - 1]
-        last_token, last_node = token[-1], leader[-1]
-        apart = leader != node
-        yield pa.RecordBatch.from_arrays([pa.array(leader[apart]), pa.array(node[apart])], ["a", "b"])
+        needed = np.where(place & 1 == 0, np.arange(len(token)), -1)
+        smaller = np.append(-1, np.maximum.accumulate(needed)[:-1])
+        near = (smaller >= 0) & (token[smaller] == token) & (place // 2 <= RATIO * STAND_IN * (place[smaller] // 2)) & (node[smaller] != node)
+        yield pa.RecordBatch.from_arrays([pa.array(node[smaller[near]]), pa.array(node[near])], ["a", "b"])
+        final = needed.max()
+        last = np.array([[token[final]], [place[final]], [node[final]]]) if final >= 0 else last[:, :0]
 
 
 def _ordered_sets(batches: Iterator[pa.RecordBatch], order) -> Iterator[pa.RecordBatch]:
@@ -275,8 +283,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     order = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
     described = written(docs.mapInArrow(_describe, "doc_id long, n_shingles long, node long"), "shingle-nodes")
-    postings = docs.mapInArrow(partial(_postings, order=order), "token long, node long")
-    candidates = linked_groups(postings.repartition("token").sortWithinPartitions("token").mapInArrow(_meet, "a long, b long"), "shingle-groups")
+    postings = docs.mapInArrow(partial(_postings, order=order), "token long, place long, node long")
+    sorted_postings = postings.repartition("token").sortWithinPartitions("token", "place")
+    candidates = linked_groups(sorted_postings.mapInArrow(_meet, "a long, b long"), "shingle-groups")
     one_each = described.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("member_id"), F.first("n_shingles").alias("size"))
     members = candidates.join(one_each, "node")
     parts = members.groupBy("root").agg(F.ceil(F.sum("size") / PART_SHINGLES).alias("parts"), F.count(F.lit(1)).alias("members"))
