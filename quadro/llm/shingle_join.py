@@ -9,6 +9,8 @@ shingles reaches 0.8.  The join never compares all pairs:
    first fifth of the larger one, and their sizes must be close.  Nodes are
    grouped by such matches.  Common passages come last in the order and hardly
    ever reach a prefix.
+   Where only a few nodes share a shingle, each pair is first held against the
+   two sets' histograms, which bound how much they can share.
 3. Inside a group, length, suffix and positional filters discard most pairs;
    what is left is counted exactly, each pair once, and pairs already connected
    are skipped.  Only links that connect something new leave the task.
@@ -41,6 +43,10 @@ PIVOTS = 64
 BINS = 16
 #: Largest ratio of linked sizes, and of the sizes that one node may stand for while nodes are grouped.
 RATIO, STAND_IN = 1.25, 1.1
+#: Nodes that may share a shingle for each of their pairs to be looked at on its own.
+FEW = 8
+#: Shingles per bin of the histogram that describes a set.
+BIN_SHINGLES = 4
 
 
 def _sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -72,13 +78,24 @@ def _prefix_length(size):
     return size - (4 * size + 4) // 5 + 1
 
 
+def _histogram(shingles: np.ndarray) -> bytes:
+    """Shingles per bin of their hash; the number of bins is a power of two, so that two histograms can be aligned."""
+    bits = max(0, (len(shingles) // BIN_SHINGLES).bit_length() - 1)
+    bins = (shingles >> np.uint64(63 - bits)) >> np.uint64(1)
+    return np.bincount(bins.astype(np.int64), minlength=1 << bits).astype(np.uint16).tobytes()
+
+
+def most_shared(one: bytes, other: bytes) -> int:
+    """An upper bound for how many shingles two sets share, from their histograms."""
+    a, b = sorted((np.frombuffer(h, np.uint16).astype(np.int64) for h in (one, other)), key=len)
+    return int(np.minimum(a, b.reshape(len(a), -1).sum(1)).sum())
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [(len(s), _node(s) if len(s) else None) for _, s in _sets(batch["text"])]
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array([n for n, _ in sets], pa.int64()), pa.array([x for _, x in sets], pa.int64())],
-            ["doc_id", "n_shingles", "node"],
-        )
+        sets = [(len(s), _node(s), _histogram(s)) if len(s) else (0, None, None) for _, s in _sets(batch["text"])]
+        columns = [pa.array([x[k] for x in sets], kind) for k, kind in enumerate((pa.int64(), pa.int64(), pa.binary()))]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "n_shingles", "node", "histogram"])
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,21 +131,21 @@ def _postings(batches: Iterator[pa.RecordBatch], order) -> Iterator[pa.RecordBat
     """Rows ``(token, place, node)``: a node for each shingle of its prefix.
 
     ``place`` is twice the size of the set, plus one where the shingle lies
-    beyond the part that the smaller set of a pair needs.  Where nodes of
-    nearly one size share a shingle within a batch, the first stands in for
-    the others, which share a token of their own with it.  However many
-    documents hold a shingle, a batch thus passes on only a few rows for it.
+    beyond the part that the smaller set of a pair needs.  Where more than a
+    few nodes of nearly one size share a shingle within a batch, the first
+    stands in for the others, which share a token of their own with it (at
+    place 0).  However many documents hold a shingle, a batch thus passes on
+    only a few rows for it.
     """
     common, level = order.value
     for batch in batches:
-        prefixes, nodes, sizes = [], [], []
+        own: dict[int, tuple[int, np.ndarray]] = {}
         for _, shingles in _sets(batch["text"]):
-            if len(shingles):
-                prefixes.append(_in_order(shingles, common, level)[: _prefix_length(len(shingles))])
-                nodes.append(_node(shingles))
-                sizes.append(len(shingles))
-        if not nodes:
+            if len(shingles) and (node := _node(shingles)) not in own:
+                own[node] = len(shingles), _in_order(shingles, common, level)[: _prefix_length(len(shingles))]
+        if not own:
             continue
+        nodes, sizes, prefixes = list(own), [n for n, _ in own.values()], [p for _, p in own.values()]
         lengths, size = np.array([len(p) for p in prefixes]), np.array(sizes)
         token = np.concatenate(prefixes).view(np.int64)
         at = np.arange(len(token)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
@@ -138,28 +155,74 @@ def _postings(batches: Iterator[pa.RecordBatch], order) -> Iterator[pa.RecordBat
         in_order = np.lexsort((place, place & 1, band, token))
         token, place, node, band = token[in_order], place[in_order], node[in_order], band[in_order]
         leads = np.append(True, (token[1:] != token[:-1]) | (band[1:] != band[:-1]))
-        leader = node[leads][np.cumsum(leads) - 1]
-        apart = leader != node
+        group = np.cumsum(leads) - 1
+        leader = node[leads][group]
+        apart = (leader != node) & (np.bincount(group)[group] > FEW // 2)
         pairs = np.unique(np.stack([leader[apart], node[apart]], 1), axis=0)
         heads = np.unique(pairs[:, 0])
         own_token = np.concatenate([pairs[:, 0], heads])
-        columns = [np.append(token[leads], own_token), np.append(place[leads], np.full(len(own_token), 2)), np.concatenate([node[leads], pairs[:, 1], heads])]
+        columns = [np.append(token[~apart], own_token), np.append(place[~apart], np.zeros(len(own_token), np.int64)), np.concatenate([node[~apart], pairs[:, 1], heads])]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["token", "place", "node"])
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by token and place: an edge from each node to the next smaller one that it might link to."""
-    last = np.zeros((3, 0), np.int64)
+    """From rows sorted by token and place: edges between nodes that might link.
+
+    A few nodes with one token give all their pairs, marked ``single``.  Of
+    more nodes, each has an edge to the next smaller one, which connects all
+    that might link.
+    """
+
+    def edges(rows: np.ndarray, known_many: int | None) -> pa.RecordBatch:
+        token, place, node = rows
+        first = np.flatnonzero(np.append(True, token[1:] != token[:-1]))[: len(token)]
+        sizes = np.diff(np.append(first, len(token)))
+        many = np.repeat((sizes > FEW) | (place[first] == 0) | (token[first] == known_many), sizes)
+        needed = place & 1 == 0
+        before = np.append(-1, np.maximum.accumulate(np.where(needed, np.arange(len(token)), -1))[:-1])
+        near = many & (before >= 0) & (token[before] == token) & (place // 2 <= RATIO * STAND_IN * (place[before] // 2))
+        found = [(node[before[near]], node[near], False)]
+        for k in range(1, FEW):
+            a, b = slice(0, -k), slice(k, None)
+            pair = ~many[a] & needed[a] & (token[a] == token[b]) & (4 * (place[b] // 2) <= 5 * (place[a] // 2))
+            found.append((node[a][pair], node[b][pair], True))
+        single = np.concatenate([np.full(len(a), s) for a, _, s in found])
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate([f[0] for f in found])), pa.array(np.concatenate([f[1] for f in found])), pa.array(single)], ["a", "b", "single"])
+
+    rest, known_many = np.zeros((3, 0), np.int64), None
     for batch in batches:
-        token, place, node = np.concatenate([last, np.stack([c.to_numpy() for c in batch.columns])], 1)
-        if not len(token):
+        rows = np.concatenate([rest, np.stack([c.to_numpy() for c in batch.columns])], 1)
+        if not rows.shape[1]:
             continue
-        needed = np.where(place & 1 == 0, np.arange(len(token)), -1)
-        smaller = np.append(-1, np.maximum.accumulate(needed)[:-1])
-        near = (smaller >= 0) & (token[smaller] == token) & (place // 2 <= RATIO * STAND_IN * (place[smaller] // 2)) & (node[smaller] != node)
-        yield pa.RecordBatch.from_arrays([pa.array(node[smaller[near]]), pa.array(node[near])], ["a", "b"])
-        final = needed.max()
-        last = np.array([[token[final]], [place[final]], [node[final]]]) if final >= 0 else last[:, :0]
+        # The last token may go on in the next batch: a few rows wait for it, of many the last needed one does.
+        start = int(np.searchsorted(rows[0], rows[0, -1]))
+        if rows.shape[1] - start <= FEW and rows[0, -1] != known_many:
+            done, rest = rows[:, :start], rows[:, start:]
+            yield edges(done, known_many)
+        else:
+            yield edges(rows, int(rows[0, -1]) if start == 0 else known_many)
+            known_many = int(rows[0, -1])
+            last = start + np.flatnonzero(rows[1, start:] & 1 == 0)[-1:]
+            rest = rows[:, last]
+    yield edges(rest, known_many)
+
+
+def _may_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the pairs whose histograms allow a link."""
+    for batch in batches:
+        rows = zip(*(batch[c].to_pylist() for c in ("size_a", "size_b", "histogram_a", "histogram_b")), strict=True)
+        kept = [9 * most_shared(x, y) >= 4 * (n + m) for n, m, x, y in rows]
+        yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+
+def _candidate_edges(postings: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Edges ``(a, b)`` that connect all nodes which might link; ``nodes`` has their sizes and histograms."""
+    edges = postings.repartition("token").sortWithinPartitions("token", "place").mapInArrow(_meet, "a long, b long, single boolean")
+    edges = written(edges.where("a <> b").groupBy("a", "b").agg(F.bool_and("single").alias("single")), "shingle-pairs")
+    pairs = edges.where("single").drop("single")
+    for side in ("a", "b"):
+        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("size").alias(f"size_{side}"), F.col("histogram").alias(f"histogram_{side}")), side)
+    return edges.where("NOT single").select("a", "b").union(pairs.mapInArrow(_may_link, "a long, b long"))
 
 
 def _ordered_sets(batches: Iterator[pa.RecordBatch], order) -> Iterator[pa.RecordBatch]:
@@ -282,12 +345,12 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     order = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
-    described = written(docs.mapInArrow(_describe, "doc_id long, n_shingles long, node long"), "shingle-nodes")
+    described = written(docs.mapInArrow(_describe, "doc_id long, n_shingles long, node long, histogram binary"), "shingle-nodes")
     postings = docs.mapInArrow(partial(_postings, order=order), "token long, place long, node long")
-    sorted_postings = postings.repartition("token").sortWithinPartitions("token", "place")
-    candidates = linked_groups(sorted_postings.mapInArrow(_meet, "a long, b long"), "shingle-groups")
-    one_each = described.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("member_id"), F.first("n_shingles").alias("size"))
-    members = candidates.join(one_each, "node")
+    one_each = described.where("node IS NOT NULL").groupBy("node")
+    one_each = one_each.agg(F.min("doc_id").alias("member_id"), F.first("n_shingles").alias("size"), F.first("histogram").alias("histogram"))
+    candidates = linked_groups(_candidate_edges(postings, one_each), "shingle-groups")
+    members = candidates.join(one_each.drop("histogram"), "node")
     parts = members.groupBy("root").agg(F.ceil(F.sum("size") / PART_SHINGLES).alias("parts"), F.count(F.lit(1)).alias("members"))
     found = docs.join(members.join(parts, "root"), F.col("doc_id").eqNullSafe(F.col("member_id")))
     sets = found.select("text", "root", "parts", "node").mapInArrow(partial(_ordered_sets, order=order), "root long, parts long, node long, shingles binary")
