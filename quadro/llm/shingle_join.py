@@ -175,7 +175,7 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def edges(rows: np.ndarray, known_many: int | None) -> pa.RecordBatch:
         token, place, node = rows
-        first = np.flatnonzero(np.append(True, token[1:] != token[:-1]))[: len(token)]
+        first = np.flatnonzero(np.append(True, token[1:] != token[:-1]))
         sizes = np.diff(np.append(first, len(token)))
         many = np.repeat((sizes > FEW) | (place[first] == 0) | (token[first] == known_many), sizes)
         needed = place & 1 == 0
@@ -198,13 +198,15 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = int(np.searchsorted(rows[0], rows[0, -1]))
         if rows.shape[1] - start <= FEW and rows[0, -1] != known_many:
             done, rest = rows[:, :start], rows[:, start:]
-            yield edges(done, known_many)
+            if start:
+                yield edges(done, known_many)
         else:
             yield edges(rows, int(rows[0, -1]) if start == 0 else known_many)
             known_many = int(rows[0, -1])
             last = start + np.flatnonzero(rows[1, start:] & 1 == 0)[-1:]
             rest = rows[:, last]
-    yield edges(rest, known_many)
+    if rest.shape[1]:
+        yield edges(rest, known_many)
 
 
 def _may_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
