@@ -1,7 +1,7 @@
 """Document fingerprints by consistent weighted sampling.
 
-A text is a set of weighted terms: its words, each weighing the characters it
-covers.  For each of a fixed number of samples, every term gets a value that
+A text is a set of weighted terms: its different words, each weighing its
+length.  For each of a fixed number of samples, every term gets a value that
 depends on the term, its weight and random gamma variables seeded by the term
 alone; the smallest value is the sample.  Two texts share a sample with a
 probability equal to their generalised Jaccard similarity: the weight they have
@@ -83,13 +83,14 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     # The digest travels with the terms, as four numbers: entries that start with a space, which no term does.
     digest = F.array(*(F.concat(F.lit(f" {k}"), F.substring("digest", 16 * k + 1, 16)) for k in range(4)))
     versions = texts.select(*keys, F.expr("inline(array(struct(false AS is_edited, text AS version), struct(true AS is_edited, edited AS version)))"), digest.alias("digest"))
-    found = F.regexp_extract_all("version", F.lit(TERM), F.lit(0))
+    found = F.array_distinct(F.regexp_extract_all("version", F.lit(TERM), F.lit(0)))
     entries = versions.select(*keys, "is_edited", F.explode(F.when(F.col("is_edited"), F.concat(found, "digest")).otherwise(F.concat(found, F.array(F.lit(" 4"))))).alias("entry"))
     part = F.when(F.col("entry").startswith(" "), F.substring("entry", 2, 1).cast("int"))
     value = F.when(F.col("entry").startswith(" "), F.conv(F.substring("entry", 3, 16), 16, -10).cast("long")).otherwise(F.xxhash64("entry"))
-    terms = entries.select(*keys, "is_edited", part.alias("part"), value.alias("term"), F.char_length("entry").alias("covers"))
-    terms = terms.groupBy(*keys, "is_edited", "part", "term").agg(F.sum("covers").cast("double").alias("weight"))
-    samples = [F.min(F.when(F.col("part").isNull(), sample_value("term", "weight", k))).alias(f"s{k}") for k in range(SAMPLES)]
+    terms = entries.select(*keys, "is_edited", part.alias("part"), value.alias("term"), F.char_length("entry").cast("double").alias("weight"))
+    # Entries of the digest never are the smallest.  A condition around the values would keep Spark from sharing their parts.
+    terms = terms.withColumn("above", F.when(F.col("part").isNull(), 0.0).otherwise(float("inf")))
+    samples = [F.min(sample_value("term", "weight", k) + F.col("above")).alias(f"s{k}") for k in range(SAMPLES)]
     digests = [F.max(F.when(F.col("part") == k, F.col("term"))).alias(f"d{k}") for k in range(4)]
     signed = terms.groupBy(*keys, "is_edited").agg(*samples, *digests)
     in_order = Window.partitionBy("id_range").orderBy("place", "is_edited")
