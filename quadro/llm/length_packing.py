@@ -100,7 +100,7 @@ _SCHEMA = pa.schema(
         ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64()),
         ("sequence_id", pa.int64()), ("offset", pa.int64()), ("context", pa.int32()), ("step_id", pa.int64()),
     ]
-)
+)
 
 
 class _TaskPacker:

@@ -109,4 +109,4 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     return rows.select(
         "doc_id", "n_chars", digest.alias("edited_sha256"), text_of("own").alias("fingerprint"), text_of("edited").alias("edited_fingerprint"),
         likeness("edited").alias("near_edited"), likeness("next").alias("near_next"),
-    )
+    )
