@@ -31,7 +31,7 @@ TARGET_SIZE_CODE = "03"
 REGISTRY_TIME_ZONE = "America/Sao_Paulo"
 
 # A decimal number once thousands dots are removed and the comma became a point.
-DECIMAL_NUMBER = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+DECIMAL_NUMBER = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\\z"
 # An integer with optional sign and leading zeros, surrounded by optional white space.
 INTEGER_TEXT = "^\\s*[+-]?[0-9]+\\s*$"
 

@@ -83,7 +83,7 @@ def quarantine_reason(raw_companies: DataFrame) -> DataFrame:
     key = C.blank_to_null("cnpj")
     reason = (
         F.when(key.isNull(), F.lit("missing_key"))
-        .when(~key.rlike("^[0-9]{8}$"), F.lit("bad_key"))
+        .when(~key.rlike(r"^[0-9]{8}\z"), F.lit("bad_key"))
         .when(F.col("capital_social").isNotNull() & ~C.is_decimal_amount("capital_social"), F.lit("bad_capital"))
     )
     return raw_companies.withColumn("reason", reason)

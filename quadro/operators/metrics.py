@@ -106,50 +106,15 @@ def approx_capital_quantiles(companies: DataFrame, accuracy: int = 10000) -> Dat
     )
 
 
-def hot_keys(rows: DataFrame, key: str, share: float, min_rows: int = 10000) -> list:
-    """Keys holding more than ``share`` of all rows (and more than ``min_rows``).
-
-    At most ``1 / share`` keys can qualify, so the list is small by
-    construction and safe to use as a literal filter.  Row counts are
-    combined map-side.
-    """
-    per_key = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).persist()
-    try:
-        total = per_key.agg(F.sum("n")).first()[0] or 0
-        threshold = max(total * share, min_rows)
-        return [r[key] for r in per_key.where(F.col("n") > threshold).select(key).collect()]
-    finally:
-        per_key.unpersist()
-
-
-def _key_in(column: str, values: list) -> F.Column:
-    """Membership that is never NULL: a NULL key is in ``values`` only if None is."""
-    plain = [v for v in values if v is not None]
-    cond = F.coalesce(F.col(column).isin(plain), F.lit(False)) if plain else F.lit(False)
-    return cond | F.col(column).isNull() if None in values else cond
-
-
-def estimated_partner_counts(partners: DataFrame, hot_share: float = 0.01, rsd: float = 0.01, min_rows: int = 10000) -> DataFrame:
-    """Per ``cnpj``: distinct non-NULL documents, estimated only where a company is hot.
-
-    Companies holding more than ``hot_share`` of all rows get a HyperLogLog++
-    sketch (about ``rsd`` relative error), built map-side, so their rows never
-    have to meet in one task.  Every other company is counted exactly from its
-    distinct documents, which is cheap for small groups and avoids the
-    register collisions that make a sketch unreliable for groups of two or
-    three documents.
+def estimated_partner_counts(partners: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Per ``cnpj``: an estimate of its distinct non-NULL documents, as ``est_socios``.
+
+    One aggregate builds a HyperLogLog sketch per company, combined map-side,
+    so a hot company's rows never have to meet in one task.  Small companies
+    come out exact; the relative error of large ones is about
+    ``1.04 / sqrt(2 ** log_buckets)``.  Documents are hashed first, as a sketch
+    ignores empty strings, which count here.
     """
-    rows = partners.select("cnpj", "documento_socio")
-    hot = hot_keys(rows, "cnpj", hot_share, min_rows)
-    is_hot = _key_in("cnpj", hot)
-    exact = (
-        rows.where(~is_hot)
-        .select("cnpj", "documento_socio")
-        .distinct()
-        .groupBy("cnpj")
-        .agg(F.count("documento_socio").alias("est_socios"))
-    )
-    sketched = rows.where(is_hot).groupBy("cnpj").agg(
-        F.approx_count_distinct("documento_socio", rsd).cast("bigint").alias("est_socios")
-    )
-    return exact.unionByName(sketched)
+    document = F.when(F.col("documento_socio").isNotNull(), F.xxhash64("documento_socio"))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(document, F.lit(log_buckets)))
+    return partners.groupBy("cnpj").agg(F.coalesce(estimate, F.lit(0)).cast("bigint").alias("est_socios"))

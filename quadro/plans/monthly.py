@@ -78,10 +78,10 @@ def check_request(request: DataFrame, pages) -> tuple[list[tuple[str, str]], int
 
 
 def _append_request_rows(spark, lake, archives, month, urls, load_time) -> None:
-    for kind, url in urls:
-        entity = ENTITY_OF_KIND[kind]
-        rows = archive_rows(select_archives(archives, url), entity.name, month, load_time)
-        storage.partitioned_append(rows, lake.bronze(entity.name))
+    # Both archives are looked up before anything is written.
+    found = [(ENTITY_OF_KIND[kind].name, select_archives(archives, url)) for kind, url in urls]
+    for name, own in found:
+        storage.partitioned_append(archive_rows(own, name, month, load_time), lake.bronze(name))
 
 
 def _merge_and_publish(spark, lake, month, load_time, export: JdbcTarget | None) -> DataFrame:
@@ -150,7 +150,8 @@ def _publish(spark, lake, info) -> None:
             name = relative.rsplit("/", 1)[-1]
             if name.startswith(("_", ".")):
                 continue
-            S.rename(spark, path, f"{lake.bronze(entity.name)}/{relative}")
+            if not S.rename(spark, path, f"{lake.bronze(entity.name)}/{relative}"):
+                raise OSError(f"could not move {path} into the Bronze table")
 
 
 def pending_requests(requests: DataFrame, archives: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,20 +38,16 @@ def partitioned_append_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def partition_path_append_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's partner rows appended straight into its partition folder, then the table read back.
 
-    The raw input is read once and kept (memory, then disk) while the months
-    are appended, so the per-month batches do not rescan it.
+    The month filter reaches the scan, so each append reads little beyond its own month.
     """
-    raw = input_table(spark, data_dir, "partners_raw").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        root = f"{S.new_run_dir(spark, 'partition-path-append')}/partners"
-        months = [r[0] for r in raw.select(LOAD_MONTH).distinct().collect()]
-        for month in months:
-            if month is None:
-                raise ValueError("rows without a load month cannot be placed in a partition")
-            storage.partition_path_append(raw.where(F.col(LOAD_MONTH) == month), root, month)
-        return spark.read.parquet(root)
-    finally:
-        raw.unpersist()
+    raw = input_table(spark, data_dir, "partners_raw")
+    root = f"{S.new_run_dir(spark, 'partition-path-append')}/partners"
+    months = [r[0] for r in raw.select(LOAD_MONTH).distinct().collect()]
+    if None in months:
+        raise ValueError("rows without a load month cannot be placed in a partition")
+    for month in months:
+        storage.partition_path_append(raw.where(F.col(LOAD_MONTH) == month), root, month)
+    return spark.read.parquet(root)
 
 
 OVERWRITE_FIRST_MONTH = "2024-05"

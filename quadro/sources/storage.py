@@ -48,22 +48,6 @@ def read_parquet(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     return spark.read.parquet(*paths)
 
 
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that would keep most of the cluster idle.
-
-    A table stored as a single Parquet row group is read by one task however
-    large the cluster; spreading it round-robin lets the cleaning that follows
-    use every slot.  Only scans that fill less than an eighth of the task
-    slots are spread.  A large table is split by the reader into many more
-    pieces than that (one per 128 MB by default) and is returned unchanged,
-    at no shuffle.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 8 <= slots:
-        return df.repartition(slots)
-    return df
-
-
 def read_delimited(
     spark: SparkSession,
     paths: Sequence[str],
@@ -83,7 +67,7 @@ def read_delimited(
     paths = list(paths)
     if not paths:
         raise EmptyInput("no delimited file to read")
-    reader = spark.read.options(header=False, sep=sep, encoding=encoding, **options)
+    reader = spark.read.options(header=False, sep=sep, encoding=encoding, unescapedQuoteHandling="STOP_AT_CLOSING_QUOTE").options(**options)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(paths)
@@ -91,7 +75,7 @@ def read_delimited(
 
 def input_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables stored as ``<data_dir>/<name>.parquet``."""
-    return spread_narrow_scan(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def _versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:

@@ -128,7 +128,7 @@ def test_hot_companies_are_sketched_and_null_key_kept(spark):
     rows = [("hot", f"d{i}") for i in range(3000)] + [(None, f"n{i % 50}") for i in range(2000)]
     rows += [(f"c{i}", f"x{j}") for i in range(40) for j in range(i % 4)] + [("empty", None)]
     df = spark.createDataFrame(rows, "cnpj string, documento_socio string")
-    got = {r.cnpj: r.est_socios for r in estimated_partner_counts(df, hot_share=0.2, min_rows=100).collect()}
+    got = {r.cnpj: r.est_socios for r in estimated_partner_counts(df).collect()}
     assert abs(got["hot"] - 3000) <= 0.05 * 3000
     assert abs(got[None] - 50) <= 0.25 * 50
     assert got["empty"] == 0
