@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable, Sequence
 import numpy as np
 
 #: Chunks remembered per worker; a full table starts anew, which bounds its memory.
-MOST_CHUNKS = 600_000
+MOST_CHUNKS = 1_200_000
 
 
 class _Places(dict):
