@@ -12,8 +12,6 @@ into one task beyond that bound.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -118,30 +116,29 @@ def target_trend_by_month(raw_companies: DataFrame, partner_rows: DataFrame, str
     )
 
 
-def _null_safe_equal(cols: list[str], other_prefix: str) -> Column:
-    return reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"{other_prefix}{c}")) for c in cols])
-
-
 def monthly_change_summary(raw_companies: DataFrame, strict: bool = True) -> DataFrame:
-    """Per month: keys inserted, updated and left unchanged relative to the state before that month."""
+    """Per month: keys inserted, updated and left unchanged relative to the state before that month.
+
+    A month changes a company unless all its rows there equal the row kept from
+    the month before, which holds when its least and its greatest row do.
+    """
     rows = cleaned_rows(raw_companies, COMPANIES, strict).where(F.col("cnpj").isNotNull())
-    picks = dedup_by_key(rows, ["cnpj", LOAD_MONTH], _month_pick_order(COMPANY_BUSINESS))
-    w = Window.partitionBy("cnpj").orderBy(LOAD_MONTH)
-    prev = picks.select(
-        "cnpj", LOAD_MONTH, *[F.lag(c).over(w).alias(f"prev_{c}") for c in COMPANY_BUSINESS],
-        F.lag(LOAD_MONTH).over(w).alias("prev_month"),
-    )
-    variants = rows.select("cnpj", LOAD_MONTH, *COMPANY_BUSINESS).distinct()
-    compared = variants.join(prev, ["cnpj", LOAD_MONTH]).withColumn(
-        "differs", ~_null_safe_equal(COMPANY_BUSINESS, "prev_")
-    )
-    per_key = compared.groupBy("cnpj", LOAD_MONTH).agg(
-        F.max(F.col("prev_month").isNull()).alias("inserted"), F.bool_or("differs").alias("any_differs")
+    fields = F.struct(*COMPANY_BUSINESS)
+    # The row kept from a month has the newest load time; rows without one come last, ties go to the least.
+    age = F.coalesce(-F.unix_micros(RAW_LOAD_TIME), F.lit(2**63 - 1))
+    months = rows.groupBy("cnpj", LOAD_MONTH).agg(
+        F.min(fields).alias("least"),
+        F.max(fields).alias("greatest"),
+        F.min(F.struct(age.alias("age"), fields.alias("fields"))).getField("fields").alias("kept"),
     )
-    return per_key.groupBy(LOAD_MONTH).agg(
-        F.count_if(F.col("inserted")).alias("n_inserted"),
-        F.count_if(~F.col("inserted") & F.col("any_differs")).alias("n_updated"),
-        F.count_if(~F.col("inserted") & ~F.col("any_differs")).alias("n_unchanged"),
+    before = F.lag("kept").over(Window.partitionBy("cnpj").orderBy(LOAD_MONTH))
+    compared = months.select(LOAD_MONTH, "least", "greatest", before.alias("before"))
+    inserted = F.col("before").isNull()
+    same = F.col("least").eqNullSafe(F.col("before")) & F.col("greatest").eqNullSafe(F.col("before"))
+    return compared.groupBy(LOAD_MONTH).agg(
+        F.count_if(inserted).alias("n_inserted"),
+        F.count_if(~inserted & ~same).alias("n_updated"),
+        F.count_if(~inserted & same).alias("n_unchanged"),
     )
 
 

@@ -39,10 +39,12 @@ class Entity:
     columns: list[str]
     key: list[str]
     cleaning: Callable[[bool], list[Column]]
+    #: The column whose values must be readable; strict cleaning fails on others.
+    strict_column: str
 
 
-COMPANIES = Entity("companies", COMPANY_COLUMNS, COMPANY_KEY, company_cleaning)
-PARTNERS = Entity("partners", PARTNER_COLUMNS, PARTNER_KEY, partner_cleaning)
+COMPANIES = Entity("companies", COMPANY_COLUMNS, COMPANY_KEY, company_cleaning, "capital_social")
+PARTNERS = Entity("partners", PARTNER_COLUMNS, PARTNER_KEY, partner_cleaning, "tipo_socio")
 
 
 def cleaned_rows(raw: DataFrame, entity: Entity, strict: bool = True) -> DataFrame:
@@ -51,6 +53,14 @@ def cleaned_rows(raw: DataFrame, entity: Entity, strict: bool = True) -> DataFra
     return raw.select(*entity.cleaning(strict), F.col(LOAD_MONTH), raw_time.alias(RAW_LOAD_TIME))
 
 
+def unreadable_value(raw: DataFrame, entity: Entity) -> str | None:
+    """A raw value that strict cleaning would fail on, or None if there is none."""
+    parsed = dict(zip(entity.columns, entity.cleaning(False), strict=True))[entity.strict_column]
+    values = raw.select(F.col(entity.strict_column).alias("raw"), parsed.alias("parsed"))
+    found = values.where("raw IS NOT NULL AND parsed IS NULL").first()
+    return found["raw"] if found else None
+
+
 def _state_order(entity: Entity) -> list[Column]:
     rest = [c for c in entity.columns if c not in entity.key]
     return (

@@ -3,6 +3,7 @@
 A ``Lake`` is a root folder holding::
 
     bronze/companies, bronze/partners   append tables, partitioned by ano_mes
+    streamed/companies, streamed/partners   raw rows that a stream appends, same layout
     silver/companies, silver/partners   replaced tables (versions), partitioned by ano_mes
     gold/company_partners               replaced table (versions), unpartitioned
 
@@ -17,17 +18,20 @@ from __future__ import annotations
 
 import time
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadro import session as S
 from quadro.functions.cleaning import load_time_literal
 from quadro.operators.metrics import company_partner_metrics
 from quadro.operators.normalize import with_load_metadata
 from quadro.operators.state import Entity, latest_rows, stamp
 from quadro.operators.upsert import merge_upsert, upsert_newest
-from quadro.schemas import COMPANY_RAW_SCHEMA, LOAD_MONTH, LOAD_TIME, PARTNER_RAW_SCHEMA
+from quadro.schemas import COMPANY_RAW_SCHEMA, LOAD_MONTH, LOAD_TIME, PARTNER_RAW_SCHEMA, with_metadata
 from quadro.sources import storage
 from quadro.sources.archives import parse_lines, unzip_archives
 
@@ -39,6 +43,11 @@ def now_micros() -> int:
     return time.time_ns() // 1000
 
 
+def raw_table(spark: SparkSession, path: str, entity: str) -> DataFrame:
+    """The rows of a raw table folder; none if only archives without lines were appended."""
+    return spark.read.schema(with_metadata(RAW_LAYOUT[entity])).parquet(path)
+
+
 @dataclass(frozen=True)
 class Lake:
     """Folders of one lake.  ``history`` names, per entity, raw history kept
@@ -51,13 +60,21 @@ class Lake:
         """Where this lake appends raw rows of ``entity``."""
         return f"{self.root}/bronze/{entity}"
 
+    @property
+    def streamed_root(self) -> str:
+        """Where a stream appends raw rows: folders of its own, as Spark reads only the
+        stream's files from a folder that a stream has written to."""
+        return f"{self.root}/streamed"
+
     def bronze_rows(self, spark: SparkSession, entity: str) -> DataFrame:
-        """All raw rows of ``entity``: the kept history plus everything appended here."""
+        """All raw rows of ``entity``: the kept history plus everything loaded or streamed here."""
         parts = []
         if entity in self.history:
             parts.append(spark.read.parquet(self.history[entity]))
-        if storage.stored_schema(spark, self.bronze(entity)) is not None:
-            parts.append(spark.read.parquet(self.bronze(entity)))
+        if S.path_exists(spark, self.bronze(entity)):
+            parts.append(raw_table(spark, self.bronze(entity), entity))
+        if S.path_exists(spark, f"{self.streamed_root}/{entity}/{storage.STREAM_LOG}"):
+            parts.append(raw_table(spark, f"{self.streamed_root}/{entity}", entity))
         if not parts:
             raise storage.EmptyInput(f"no raw {entity} rows in the lake at {self.root}")
         out = parts[0]
@@ -89,11 +106,10 @@ def archive_rows(archives: DataFrame, entity: str, month: str, load_time: int, e
 
     Every member of every archive is read, at any depth and with any name.
     A ZIP member can only be inflated front to back, so one archive is
-    unpacked (and its lines bound, on the JVM) by one task; the appends that
-    take these rows rebalance them before writing, so a shard holding a
-    large share of the month is written by many tasks in well-sized files.
+    unpacked by one task.  Its lines are then spread evenly, so a large
+    archive is parsed and written by many tasks, in files of the advisory size.
     """
-    lines = unzip_archives(archives, encoding=encoding)
+    lines = unzip_archives(archives, encoding=encoding).select("line").hint("rebalance")
     rows = parse_lines(lines, RAW_LAYOUT[entity])
     return with_load_metadata(rows, month, load_time)
 
@@ -121,17 +137,15 @@ def bronze_ingest(
     """
     load_time = now_micros() if load_time is None else load_time
     rows = archive_rows(select_archives(archives, url), entity, month, load_time, encoding)
-    storage.partitioned_append(rows, bronze_path)
+    storage.partitioned_append(rows, bronze_path, balance=False)
     return load_time
 
 
-def loaded_batch(spark: SparkSession, bronze_path: str, month: str, load_time: int) -> DataFrame:
-    """The rows one run appended: its month's partition (pruned) at its load time."""
-    return (
-        spark.read.parquet(bronze_path)
-        .where(F.col(LOAD_MONTH) == F.lit(month))
-        .where(F.col(LOAD_TIME) == load_time_literal(load_time))
-    )
+def loaded_rows(spark: SparkSession, lake: Lake, entity: str, loads: list[tuple[str, int]]) -> DataFrame:
+    """The raw rows that some loads appended, each given by its month and load time; only those months are read."""
+    rows = raw_table(spark, lake.bronze(entity), entity).where(F.col(LOAD_MONTH).isin([month for month, _ in loads]))
+    own = [(F.col(LOAD_MONTH) == month) & (F.col(LOAD_TIME) == load_time_literal(time)) for month, time in loads]
+    return rows.where(reduce(or_, own))
 
 
 def silver_merge(

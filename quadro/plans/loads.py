@@ -2,8 +2,8 @@
 
 The given raw tables are the lake's Bronze history, read where they are;
 new rows are appended to the lake's own Bronze folders.  A job first
-rebuilds Silver and Gold from that history in one pass, then runs the
-requested loads against it and returns Gold.
+rebuilds Silver from that history in one pass, then runs the requested loads
+against it and returns Gold.
 """
 
 from __future__ import annotations
@@ -26,10 +26,9 @@ def history_lake(spark: SparkSession, data_dir: str, label: str) -> Lake:
 
 
 def seed_lake(spark: SparkSession, data_dir: str, lake: Lake) -> None:
-    """Build the lake's Silver and Gold from its Bronze history in one pass."""
+    """Build the lake's Silver from its Bronze history in one pass."""
     raw = {name: input_table(spark, data_dir, f"{name}_raw") for name in ("companies", "partners")}
     rebuild_silver(spark, lake, raw["companies"], raw["partners"])
-    gold_refresh(spark, lake)
 
 
 def first_loadable_request(requests: DataFrame, pages, archives: DataFrame) -> DataFrame:
@@ -75,5 +74,7 @@ def monthly_backfill(spark: SparkSession, data_dir: str, export: JdbcTarget | No
     requests = input_table(spark, data_dir, "load_requests")
     pages = input_table(spark, data_dir, "registry_pages")
     archives = input_table(spark, data_dir, "registry_archives")
-    backfill(spark, lake, requests, pages, archives, export=export)
+    report = backfill(spark, lake, requests, pages, archives, export=export)
+    if not report["loaded"]:
+        gold_refresh(spark, lake)
     return storage.read_table(spark, lake.gold)

@@ -1,9 +1,10 @@
 """The monthly load and the backfill of pending requests.
 
 ``monthly_load`` runs one request end to end: validate it before writing
-anything, unpack and append its two archives to Bronze, upsert the new rows
-into Silver, rebuild Gold and, when a serving database is configured,
-truncate and reload its table.
+anything, unpack its two archives into a private staging folder, move them
+into Bronze when all their rows are readable, upsert the new rows into Silver,
+rebuild Gold and, when a serving database is configured, truncate and reload
+its table.
 
 ``backfill`` runs every pending request in order and survives being stopped
 at any point.  Progress is kept as small marker files under the lake:
@@ -11,7 +12,7 @@ at any point.  Progress is kept as small marker files under the lake:
 * ``staged``: the request's Bronze rows are completely written to a private
   staging folder, with the load time they carry;
 * ``published``: those files have been moved into the Bronze tables;
-* ``done``: Silver and Gold include the request.
+* ``done``: Silver and Gold include the request (all pending ones are merged together).
 
 On restart a request marked ``done`` is skipped; a ``staged`` request has its
 remaining staged files moved (files already moved are gone from staging, so
@@ -32,8 +33,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadro import session as S
-from quadro.operators.state import COMPANIES, PARTNERS, cleaned_rows
-from quadro.plans.lake import Lake, archive_rows, gold_refresh, loaded_batch, now_micros, select_archives, silver_merge
+from quadro.operators.state import COMPANIES, PARTNERS, cleaned_rows, unreadable_value
+from quadro.plans.lake import Lake, archive_rows, gold_refresh, loaded_rows, now_micros, raw_table, select_archives, silver_merge
+from quadro.schemas import LOAD_MONTH
 from quadro.sources import discovery, storage
 
 log = logging.getLogger(__name__)
@@ -50,6 +52,10 @@ class RequestRejected(ValueError):
         super().__init__(f"request {request_id}: {status}; available: {shown}")
 
 
+class UnreadableRows(ValueError):
+    """Archives of a request that hold a value Silver cannot take; none of their rows were loaded."""
+
+
 @dataclass(frozen=True)
 class JdbcTarget:
     """Where Gold is served: a JDBC URL, table and credentials."""
@@ -77,17 +83,54 @@ def check_request(request: DataFrame, pages) -> tuple[list[tuple[str, str]], int
     return [(r["kind"], r["url"]) for r in sorted(manifest)], status["request_id"]
 
 
-def _append_request_rows(spark, lake, archives, month, urls, load_time) -> None:
-    # Both archives are looked up before anything is written.
-    found = [(ENTITY_OF_KIND[kind].name, select_archives(archives, url)) for kind, url in urls]
-    for name, own in found:
-        storage.partitioned_append(archive_rows(own, name, month, load_time), lake.bronze(name))
+def _stage(spark, lake, archives, request_id, month, urls, load_time) -> dict:
+    """Write the request's raw rows to a fresh staging folder and make sure that Silver can take them.
+
+    Both archives are looked up before anything is written.
+    """
+    found = [(ENTITY_OF_KIND[kind], select_archives(archives, url)) for kind, url in urls]
+    attempt = f"{lake.staging}/request={request_id}/attempt={uuid.uuid4().hex[:12]}"
+    for entity, own in found:
+        rows = archive_rows(own, entity.name, month, load_time)
+        rows.write.mode("errorifexists").partitionBy(LOAD_MONTH).parquet(f"{attempt}/{entity.name}")
+    for entity, _ in found:
+        value = unreadable_value(raw_table(spark, f"{attempt}/{entity.name}", entity.name), entity)
+        if value is not None:
+            raise UnreadableRows(f"request {request_id}: cannot read {entity.strict_column} of {entity.name} from '{value}'")
+    return {"attempt": attempt, "load_time": load_time, "month": month}
+
+
+def _publish(spark, lake, info) -> None:
+    """Move staged data files into the Bronze tables; files already moved are skipped.
+
+    If a file cannot be moved, those moved before it go back to staging.
+    """
+    moves, moved = [], []
+    attempt_name = info["attempt"].rsplit("/", 1)[-1]
+    for entity in (COMPANIES, PARTNERS):
+        S.make_dirs(spark, lake.bronze(entity.name))
+        anchor = f"/{attempt_name}/{entity.name}/"
+        for path in S.list_files_recursive(spark, f"{info['attempt']}/{entity.name}"):
+            relative = path.split(anchor, 1)[1]
+            if not relative.rsplit("/", 1)[-1].startswith(("_", ".")):
+                moves.append((path, f"{lake.bronze(entity.name)}/{relative}"))
+    try:
+        for path, target in moves:
+            if not S.rename(spark, path, target):
+                raise OSError(f"could not move {path} into the Bronze table")
+            moved.append((path, target))
+    except Exception:
+        for path, target in reversed(moved):
+            S.rename(spark, target, path)
+        raise
 
 
-def _merge_and_publish(spark, lake, month, load_time, export: JdbcTarget | None) -> DataFrame:
+def _merge_and_publish(spark, lake, loads: list[dict], export: JdbcTarget | None) -> DataFrame:
+    """Merge the raw rows of one or several loads into Silver, once per entity, and rebuild Gold once."""
+    batches = [(info["month"], info["load_time"]) for info in loads]
     for entity in (COMPANIES, PARTNERS):
-        batch = loaded_batch(spark, lake.bronze(entity.name), month, load_time)
-        silver_merge(spark, cleaned_rows(batch, entity), entity, lake.silver(entity.name))
+        rows = loaded_rows(spark, lake, entity.name, batches)
+        silver_merge(spark, cleaned_rows(rows, entity), entity, lake.silver(entity.name))
     gold_root = gold_refresh(spark, lake)
     gold = storage.read_table(spark, gold_root)
     if export is not None:
@@ -106,15 +149,17 @@ def monthly_load(
 ) -> DataFrame:
     """Load one request (a one-row ``load_requests`` DataFrame) through all layers; returns Gold.
 
-    The request is validated before anything is written.  Repeating a request
-    doubles its Bronze rows but leaves Silver (apart from load times) and
-    Gold unchanged.
+    The request is validated before anything is written, and its rows enter
+    Bronze only when both archives are unpacked and readable.  Repeating a
+    request doubles its Bronze rows but leaves Silver (apart from load times)
+    and Gold unchanged.
     """
-    urls, _ = check_request(request, pages)
+    urls, request_id = check_request(request, pages)
     month = request.first()["ano_mes"]
     load_time = now_micros() if load_time is None else load_time
-    _append_request_rows(spark, lake, archives, month, urls, load_time)
-    return _merge_and_publish(spark, lake, month, load_time, export)
+    info = _stage(spark, lake, archives, request_id, month, urls, load_time)
+    _publish(spark, lake, info)
+    return _merge_and_publish(spark, lake, [info], export)
 
 
 # ---------------------------------------------------------------- backfill
@@ -124,36 +169,6 @@ def _marker(lake: Lake, request_id: int, state: str) -> str:
     return f"{lake.progress}/request={request_id}.{state}"
 
 
-def _stage(spark, lake, archives, request_id, month, urls) -> dict:
-    """Write the request's Bronze rows to a fresh staging folder and record it."""
-    load_time = now_micros()
-    attempt = f"{lake.staging}/request={request_id}/attempt={uuid.uuid4().hex[:12]}"
-    for kind, url in urls:
-        entity = ENTITY_OF_KIND[kind]
-        rows = archive_rows(select_archives(archives, url), entity.name, month, load_time)
-        cols = [c for c in rows.columns if c != "ano_mes"] + ["ano_mes"]
-        staged = storage.balanced_for(rows.select(*cols), ["ano_mes"])
-        staged.write.mode("errorifexists").partitionBy("ano_mes").parquet(f"{attempt}/{entity.name}")
-    info = {"attempt": attempt, "load_time": load_time, "month": month}
-    S.write_marker(spark, _marker(lake, request_id, "staged"), json.dumps(info))
-    return info
-
-
-def _publish(spark, lake, info) -> None:
-    """Move staged data files into the Bronze tables; files already moved are skipped."""
-    attempt_name = info["attempt"].rsplit("/", 1)[-1]
-    for entity in (COMPANIES, PARTNERS):
-        staged = f"{info['attempt']}/{entity.name}"
-        anchor = f"/{attempt_name}/{entity.name}/"
-        for path in S.list_files_recursive(spark, staged):
-            relative = path.split(anchor, 1)[1]
-            name = relative.rsplit("/", 1)[-1]
-            if name.startswith(("_", ".")):
-                continue
-            if not S.rename(spark, path, f"{lake.bronze(entity.name)}/{relative}"):
-                raise OSError(f"could not move {path} into the Bronze table")
-
-
 def pending_requests(requests: DataFrame, archives: DataFrame) -> DataFrame:
     """Requests whose month has downloaded archives, in load order."""
     months = archives.select("ano_mes").distinct()
@@ -171,12 +186,16 @@ def backfill(
 ) -> dict:
     """Load every pending request in order, resuming where a previous run stopped.
 
-    Invalid requests, and valid ones whose archives were not downloaded,
-    are skipped and reported.  ``stop_after`` ends the run
-    after that many steps (used to exercise restarts).  Returns a report with
-    the requests loaded, skipped and already done.
+    All pending requests enter Bronze first; Silver then takes their rows in
+    one merge per entity, and Gold is built once.  Invalid requests, and valid
+    ones whose archives were not downloaded or hold an unreadable value, are
+    skipped and reported.  ``stop_after`` ends the run after that many steps,
+    of which staging a request and publishing it are one each (used to exercise
+    restarts).  Returns a report with the requests loaded, skipped and already
+    done.
     """
     report = {"loaded": [], "skipped": [], "already_done": []}
+    published = {}
     pages = pages if isinstance(pages, discovery.RegistryIndex) else discovery.RegistryIndex(pages)
     statuses = discovery.validate_requests(requests, pages)
     order = pending_requests(requests, archives).join(statuses, "request_id").orderBy(
@@ -203,18 +222,30 @@ def backfill(
             continue
         urls = sorted((kind, url) for kind, url, _ in manifest[rid])
         text = S.read_marker(spark, _marker(lake, rid, "staged"))
-        info = json.loads(text) if text else _stage(spark, lake, archives, rid, row["ano_mes"], urls)
+        if text:
+            info = json.loads(text)
+        else:
+            try:
+                info = _stage(spark, lake, archives, rid, row["ano_mes"], urls, now_micros())
+            except UnreadableRows as error:
+                report["skipped"].append({"request_id": rid, "status": "unreadable_rows", "reason": str(error)})
+                log.warning("request %s skipped: %s", rid, error)
+                continue
+            S.write_marker(spark, _marker(lake, rid, "staged"), json.dumps(info))
         steps += 1
         if stop_after is not None and steps >= stop_after:
             return report
         if not S.path_exists(spark, _marker(lake, rid, "published")):
             _publish(spark, lake, info)
             S.write_marker(spark, _marker(lake, rid, "published"), "")
-        _merge_and_publish(spark, lake, info["month"], info["load_time"], export)
-        S.write_marker(spark, _marker(lake, rid, "done"), "")
-        report["loaded"].append(rid)
+        published[rid] = info
         steps += 1
         if stop_after is not None and steps >= stop_after:
             return report
+    if published:
+        _merge_and_publish(spark, lake, list(published.values()), export)
+    for rid in published:
+        S.write_marker(spark, _marker(lake, rid, "done"), "")
+        report["loaded"].append(rid)
     return report
 

@@ -9,7 +9,7 @@ from quadro.operators import audits, history, metrics, ownership
 from quadro.operators.state import COMPANIES, PARTNERS, cleaned_rows, company_size_state, current_state, partner_keys
 from quadro.plans.lake import Lake
 from quadro.schemas import LOAD_MONTH
-from quadro.sources.storage import input_table
+from quadro.sources.storage import input_table, partitioned_append
 
 
 def _companies_raw(spark, data_dir) -> DataFrame:
@@ -101,11 +101,11 @@ def duplicate_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split company rows into loadable and quarantined; both are written, the quarantine returned."""
+    """Append the loadable company rows to a lake's Bronze, write the others with their reason and return these."""
     lake = Lake(S.new_run_dir(spark, "quarantine"))
     loadable, quarantined = audits.split_quarantine(_companies_raw(spark, data_dir))
     quarantined.write.mode("errorifexists").parquet(lake.quarantine("companies"))
-    loadable.write.mode("errorifexists").partitionBy(LOAD_MONTH).parquet(f"{lake.root}/loadable/companies")
+    partitioned_append(loadable, lake.bronze("companies"))
     return spark.read.parquet(lake.quarantine("companies"))
 
 

@@ -86,6 +86,21 @@ def list_files_recursive(spark: SparkSession, path: str) -> list[str]:
     return out
 
 
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder holds a data file: one outside files and folders starting with ``_`` or ``.``."""
+    fs = _fs(spark, path)
+    jp = _jpath(spark, path)
+    if not fs.exists(jp):
+        return False
+    root = fs.makeQualified(jp).toString()
+    files = fs.listFiles(jp, True)
+    while files.hasNext():
+        inside = files.next().getPath().toString()[len(root) :]
+        if "/_" not in inside and "/." not in inside:
+            return True
+    return False
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     """Create ``path`` and any missing parent folders."""
     _fs(spark, path).mkdirs(_jpath(spark, path))

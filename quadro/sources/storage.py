@@ -29,6 +29,8 @@ log = logging.getLogger(__name__)
 
 VERSION_PREFIX = "_v"
 COMMIT_MARKER = "_SUCCESS"
+# Where a stream that writes to a folder keeps its list of files; Spark then reads only those.
+STREAM_LOG = "_spark_metadata"
 
 
 class SchemaMismatch(ValueError):
@@ -198,24 +200,30 @@ def check_schema(incoming: T.StructType, stored: T.StructType) -> None:
 
 def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
     """Schema of an append table, or None when nothing is stored there yet."""
-    if not any(not name.startswith(("_", ".")) for name, _ in S.list_children(spark, path)):
+    if not S.holds_data(spark, path):
         return None
     return spark.read.parquet(path).schema
 
 
-def partitioned_append(df: DataFrame, path: str, partition_by: str = "ano_mes", check: bool = True) -> None:
+def partitioned_append(df: DataFrame, path: str, partition_by: str = "ano_mes", check: bool = True, balance: bool = True) -> None:
     """Append rows to a table partitioned by ``partition_by``; creates missing partitions, rewrites nothing.
 
     With ``check`` the incoming schema must equal the stored one (names and
-    types, order ignored); a refused batch writes nothing.
+    types, order ignored); a refused batch writes nothing.  Without
+    ``balance`` every task writes the rows it has, which suits one month's
+    rows that are spread evenly already.  A folder that a stream writes to is
+    refused, as readers would not see the appended rows.
     """
     spark = df.sparkSession
+    if S.path_exists(spark, f"{path}/{STREAM_LOG}"):
+        raise ValueError(f"a stream writes to {path}; append to another folder")
     if check:
         stored = stored_schema(spark, path)
         if stored is not None:
             check_schema(df.schema, stored)
     cols = [c for c in df.columns if c != partition_by] + [partition_by]
-    balanced_for(df.select(*cols), [partition_by]).write.mode("append").partitionBy(partition_by).parquet(path)
+    rows = df.select(*cols)
+    (balanced_for(rows, [partition_by]) if balance else rows).write.mode("append").partitionBy(partition_by).parquet(path)
 
 
 def partition_path_append(df: DataFrame, table_root: str, month: str, partition_by: str = "ano_mes") -> str:

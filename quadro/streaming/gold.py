@@ -1,17 +1,16 @@
 """Keeping Gold current while raw company and partner rows keep arriving.
 
 Raw rows of both kinds are read as one stream (a union of two file streams).
-Each micro-batch is folded into the current-state tables by the Silver rule
-(per key the row of the greatest month wins, so a late row of an older month
-never replaces a newer one, and partner keys are never removed), and then
-only the Gold rows of the companies the batch touched are recomputed and
-swapped in.
-
-Restarts: the stream's offsets live in its checkpoint; state and Gold are
-versioned tables written in the shared folder.  Folding a batch into the
-state is idempotent (the same rows win again), and the Gold rows of touched
-companies are recomputed from the state, so a batch replayed after a stop
-leaves the same result.  A marker per finished batch lets a replay skip work.
+Each micro-batch appends its newest row per key to the state; the current row
+of a key is the one that wins by the Silver rule among all appended ones (the
+greatest month, so a late row of an older month never replaces a newer one, and
+partner keys are never removed).  Then only the Gold rows of the companies the
+batch touched are recomputed and swapped in.
+
+Restarts: the stream's offsets live in its checkpoint; state and Gold lie in
+the shared folder.  A batch replayed after a stop appends rows that the state
+holds already, which changes no winner, so the result is the same.  A marker
+per finished batch lets a replay skip work.
 """
 
 from __future__ import annotations
@@ -76,20 +75,12 @@ class GoldRefresher:
     def _done_marker(self, batch_id: int) -> str:
         return f"{self.root}/_batches/batch={batch_id}.done"
 
-    def _fold(self, spark, entity: Entity, incoming: DataFrame) -> DataFrame | None:
-        """The state of ``entity`` with the batch folded in (written as a new version).
-
-        A batch without rows of the entity leaves its state as it is.
-        """
+    def _fold(self, spark, entity: Entity, incoming: DataFrame, touched: DataFrame) -> DataFrame:
+        """Append the batch's newest row per key to the state; returns the current rows of the touched companies."""
         root = self.state_root(entity)
-        exists = storage.table_exists(spark, root)
-        if incoming.isEmpty():
-            return storage.read_table(spark, root) if exists else None
-        if exists:
-            incoming = storage.read_table(spark, root).unionByName(incoming)
-        state = latest_rows(incoming, entity)
-        path = storage.write_version(state, root, [LOAD_MONTH])
-        return spark.read.parquet(path)
+        latest_rows(incoming, entity).write.mode("append").parquet(root)
+        stored = spark.read.parquet(root)
+        return latest_rows(stored.join(touched, stored["cnpj"].eqNullSafe(touched["cnpj"]), "left_semi"), entity)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -102,17 +93,9 @@ class GoldRefresher:
                 .select(F.when(F.trim(F.col("raw"), F.lit(" ")) != "", F.trim(F.col("raw"), F.lit(" "))).alias("cnpj"))
                 .distinct()
             )
-            companies = self._fold(spark, COMPANIES, _rows_of(batch, COMPANIES))
-            partners = self._fold(spark, PARTNERS, _rows_of(batch, PARTNERS))
-            if companies is None:
-                S.write_marker(spark, self._done_marker(batch_id), "")
-                return
-            if partners is None:
-                partners = spark.createDataFrame([], "cnpj string, tipo_socio int, documento_socio string")
-            fresh = company_partner_metrics(
-                companies.join(touched, companies["cnpj"].eqNullSafe(touched["cnpj"]), "left_semi"),
-                partners.join(touched, "cnpj", "left_semi"),
-            )
+            companies = self._fold(spark, COMPANIES, _rows_of(batch, COMPANIES), touched)
+            partners = self._fold(spark, PARTNERS, _rows_of(batch, PARTNERS), touched)
+            fresh = company_partner_metrics(companies, partners)
             if storage.table_exists(spark, self.gold_root):
                 old = storage.read_table(spark, self.gold_root)
                 kept = old.join(touched, old["cnpj"].eqNullSafe(touched["cnpj"]), "left_anti")
