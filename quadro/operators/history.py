@@ -200,3 +200,40 @@ def partner_tenure(partner_rows: DataFrame) -> DataFrame:
         "last_month",
         (F.col("last_month") == F.col("company_last_month")).alias("still_present"),
     )
+
+
+def company_metric_periods(raw_companies: DataFrame, partner_rows: DataFrame, strict: bool = True) -> DataFrame:
+    """Per company, the periods of months over which its Gold row stays the same.
+
+    ``partner_rows`` are cleaned partner rows with ``ano_mes``.  A month's Gold
+    counts all rows up to that month; of several size codes in a company's
+    latest month the greatest counts.  ``valid_to`` is NULL for the period that
+    reaches the newest month.  Only the months in which a company's rows could
+    change its metrics are looked at, at most one row each.
+    """
+    sizes = cleaned_rows(raw_companies, COMPANIES, strict).where("cnpj IS NOT NULL").groupBy("cnpj", LOAD_MONTH)
+    sizes = sizes.agg(F.struct(F.max("cod_porte").alias("code")).alias("company"))
+    foreign = F.coalesce(C.is_foreign("tipo_socio", "documento_socio"), F.lit(False))
+    documents = partner_rows.where("cnpj IS NOT NULL").groupBy("cnpj", "documento_socio")
+    documents = documents.agg(F.min(LOAD_MONTH).alias("first_month"), F.min(F.when(foreign, F.col(LOAD_MONTH))).alias("foreign_from"))
+    first = F.struct(F.col("first_month").alias(LOAD_MONTH), F.col("documento_socio").isNotNull().cast("long").alias("documents"), F.lit(False).alias("foreign"))
+    foreigner = F.struct(F.col("foreign_from").alias(LOAD_MONTH), F.lit(0).cast("long").alias("documents"), F.lit(True).alias("foreign"))
+    arrivals = documents.select("cnpj", F.inline(F.array(first, foreigner))).where(F.col(LOAD_MONTH).isNotNull())
+    arrivals = arrivals.groupBy("cnpj", LOAD_MONTH).agg(F.sum("documents").alias("documents"), F.bool_or("foreign").alias("foreign"))
+
+    in_order = Window.partitionBy("cnpj").orderBy(LOAD_MONTH)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    states = sizes.join(arrivals, ["cnpj", LOAD_MONTH], "full").select(
+        "cnpj",
+        LOAD_MONTH,
+        F.last("company", ignorenulls=True).over(so_far).alias("company"),
+        F.coalesce(F.sum("documents").over(so_far), F.lit(0)).alias("qtde_socios"),
+        F.coalesce(F.bool_or("foreign").over(so_far), F.lit(False)).alias("flag_socio_estrangeiro"),
+    )
+    metrics = F.struct("qtde_socios", "flag_socio_estrangeiro", C.is_target(F.col("company.code"), "qtde_socios").alias("doc_alvo"))
+    states = states.where("company IS NOT NULL").select("cnpj", LOAD_MONTH, metrics.alias("metrics"))
+    changes = states.withColumn("before", F.lag("metrics").over(in_order)).where("NOT (before <=> metrics)")
+    periods = changes.select("cnpj", F.col(LOAD_MONTH).alias("valid_from"), F.lead(LOAD_MONTH).over(in_order).alias("next_from"), "metrics")
+    months = raw_companies.select(LOAD_MONTH).union(partner_rows.select(LOAD_MONTH)).distinct()
+    ends = months.select(F.col(LOAD_MONTH).alias("next_from"), F.lag(LOAD_MONTH).over(Window.orderBy(LOAD_MONTH)).alias("valid_to"))
+    return periods.join(ends, "next_from", "left").select("cnpj", "valid_from", "valid_to", "metrics.*")

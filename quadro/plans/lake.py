@@ -6,6 +6,7 @@ A ``Lake`` is a root folder holding::
     streamed/companies, streamed/partners   raw rows that a stream appends, same layout
     silver/companies, silver/partners   replaced tables (versions), partitioned by ano_mes
     gold/company_partners               replaced table (versions), unpartitioned
+    undone                              load times of undone runs, whose raw rows no longer count
 
 Jobs:
 
@@ -48,6 +49,13 @@ def raw_table(spark: SparkSession, path: str, entity: str) -> DataFrame:
     return spark.read.schema(with_metadata(RAW_LAYOUT[entity])).parquet(path)
 
 
+def without_loads(rows: DataFrame, load_times: list[int]) -> DataFrame:
+    """Raw rows but for those of some load runs, given by their load times in microseconds since the epoch."""
+    for load_time in load_times:
+        rows = rows.where(~F.col(LOAD_TIME).eqNullSafe(load_time_literal(load_time)))
+    return rows
+
+
 @dataclass(frozen=True)
 class Lake:
     """Folders of one lake.  ``history`` names, per entity, raw history kept
@@ -67,7 +75,7 @@ class Lake:
         return f"{self.root}/streamed"
 
     def bronze_rows(self, spark: SparkSession, entity: str) -> DataFrame:
-        """All raw rows of ``entity``: the kept history plus everything loaded or streamed here."""
+        """All raw rows of ``entity``: the kept history plus everything loaded or streamed here, without undone runs."""
         parts = []
         if entity in self.history:
             parts.append(spark.read.parquet(self.history[entity]))
@@ -80,6 +88,8 @@ class Lake:
         out = parts[0]
         for part in parts[1:]:
             out = out.unionByName(part)
+        if S.path_exists(spark, self.undone):
+            out = without_loads(out, [row["load_time"] for row in spark.read.parquet(self.undone).collect()])
         return out
 
     def silver(self, entity: str) -> str:
@@ -89,6 +99,10 @@ class Lake:
     def gold(self) -> str:
         return f"{self.root}/gold/company_partners"
 
+    @property
+    def undone(self) -> str:
+        return f"{self.root}/undone"
+
     def quarantine(self, entity: str) -> str:
         return f"{self.root}/quarantine/{entity}"
 

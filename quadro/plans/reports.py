@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quadro import session as S
-from quadro.operators import audits, history, metrics, ownership
+from quadro.operators import audits, history, metrics, ownership, people
 from quadro.operators.state import COMPANIES, PARTNERS, cleaned_rows, company_size_state, current_state, partner_keys
 from quadro.plans.lake import Lake
 from quadro.schemas import LOAD_MONTH
@@ -55,6 +55,11 @@ def target_trend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.target_trend_by_month(_companies_raw(spark, data_dir), _partner_rows_with_month(spark, data_dir))
 
 
+def company_metrics_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated periods of each company's partner metrics: when it became a target or foreign-partnered."""
+    return history.company_metric_periods(_companies_raw(spark, data_dir), _partner_rows_with_month(spark, data_dir))
+
+
 def monthly_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies inserted, updated and unchanged by each load month."""
     return history.monthly_change_summary(_companies_raw(spark, data_dir))
@@ -119,6 +124,17 @@ def corporate_ownership_closure(spark: SparkSession, data_dir: str) -> DataFrame
     return ownership.ownership_closure(spark, _edges(spark, data_dir), work)
 
 
+def ultimate_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The people and other final partners behind every company, directly or through corporate partners."""
+    work = S.new_run_dir(spark, "ultimate-owners")
+    return ownership.ultimate_owners(spark, cleaned_rows(_partners_raw(spark, data_dir), PARTNERS), work)
+
+
+def person_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All companies that each person has been a partner of."""
+    return people.person_portfolios(_partners_raw(spark, data_dir))
+
+
 def company_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Economic groups: companies connected by corporate ownership, labelled by their smallest number."""
     work = S.new_run_dir(spark, "company-groups")

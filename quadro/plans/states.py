@@ -194,8 +194,7 @@ def any_foreign_partner(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_partner_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cleaned company number: an estimate of its distinct partner documents.
 
-    Hot companies (more than 1% of all partner rows) are estimated with a
-    mergeable sketch built map-side; the others are counted exactly.
+    Each company's documents go into one mergeable sketch, built map-side.
     """
     return estimated_partner_counts(partner_keys(_raw(spark, data_dir, PARTNERS)))
 
