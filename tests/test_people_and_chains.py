@@ -13,7 +13,7 @@ from quadro.plans.lake import Lake
 from quadro.plans.rollback import undo_last_load
 from tests.conftest import assert_same_rows, data_root, duck, spark_rows
 
-WHITE_SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
+WHITE_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
