@@ -47,6 +47,8 @@ RATIO, STAND_IN = 1.25, 1.1
 FEW = 8
 #: Shingles per bin of the histogram that describes a set.
 BIN_SHINGLES = 4
+#: Marks of a node's place among those that share a shingle; see :func:`_postings`.
+FOR_OTHERS, BEYOND = 1, 2
 
 
 def _sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -130,12 +132,13 @@ def common_shingles(docs: DataFrame, most: int = COMMON_SHINGLES) -> tuple[np.nd
 def _postings(batches: Iterator[pa.RecordBatch], order) -> Iterator[pa.RecordBatch]:
     """Rows ``(token, place, node)``: a node for each shingle of its prefix.
 
-    ``place`` is twice the size of the set, plus one where the shingle lies
-    beyond the part that the smaller set of a pair needs.  Where more than a
-    few nodes of nearly one size share a shingle within a batch, the first
-    stands in for the others, which share a token of their own with it (at
-    place 0).  However many documents hold a shingle, a batch thus passes on
-    only a few rows for it.
+    ``place`` is four times the size of the set, plus ``BEYOND`` where the
+    shingle lies beyond the part that the smaller set of a pair needs.  Where
+    more than a few nodes of nearly one size share a shingle within a batch, the
+    first stands in for the others, which share a token of their own with it.
+    Its rows are marked ``FOR_OTHERS``: one at its own place and one, as the
+    larger set of a pair, at the largest size among them.  However many
+    documents hold a shingle, a batch thus passes on only a few rows for it.
     """
     common, level = order.value
     for batch in batches:
@@ -150,18 +153,25 @@ def _postings(batches: Iterator[pa.RecordBatch], order) -> Iterator[pa.RecordBat
         token = np.concatenate(prefixes).view(np.int64)
         at = np.arange(len(token)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         node, size = np.repeat(np.array(nodes, np.int64), lengths), np.repeat(size, lengths)
-        place = 2 * size + (at > size - (8 * size + 8) // 9)
+        place = 4 * size + BEYOND * (at > size - (8 * size + 8) // 9)
         band = (np.log(size) / np.log(STAND_IN)).astype(np.int64)
-        in_order = np.lexsort((place, place & 1, band, token))
+        in_order = np.lexsort((place, place & BEYOND, band, token))
         token, place, node, band = token[in_order], place[in_order], node[in_order], band[in_order]
         leads = np.append(True, (token[1:] != token[:-1]) | (band[1:] != band[:-1]))
         group = np.cumsum(leads) - 1
         leader = node[leads][group]
-        apart = (leader != node) & (np.bincount(group)[group] > FEW // 2)
+        shared = np.bincount(group) > FEW // 2
+        apart = (leader != node) & shared[group]
         pairs = np.unique(np.stack([leader[apart], node[apart]], 1), axis=0)
         heads = np.unique(pairs[:, 0])
         own_token = np.concatenate([pairs[:, 0], heads])
-        columns = [np.append(token[~apart], own_token), np.append(place[~apart], np.zeros(len(own_token), np.int64)), np.concatenate([node[~apart], pairs[:, 1], heads])]
+        largest = np.maximum.reduceat(place // 4, np.flatnonzero(leads))[shared] * 4 + BEYOND + FOR_OTHERS
+        place = place + FOR_OTHERS * shared[group]
+        columns = [
+            np.concatenate([token[~apart], token[leads][shared], own_token]),
+            np.concatenate([place[~apart], largest, np.full(len(own_token), FOR_OTHERS)]),
+            np.concatenate([node[~apart], node[leads][shared], pairs[:, 1], heads]),
+        ]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["token", "place", "node"])
 
 
@@ -169,22 +179,22 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows sorted by token and place: edges between nodes that might link.
 
     A few nodes with one token give all their pairs, marked ``single``.  Of
-    more nodes, each has an edge to the next smaller one, which connects all
-    that might link.
+    more nodes, or where one stands in for others, each has an edge to the next
+    smaller one, which connects all that might link.
     """
 
     def edges(rows: np.ndarray, known_many: int | None) -> pa.RecordBatch:
         token, place, node = rows
         first = np.flatnonzero(np.append(True, token[1:] != token[:-1]))
         sizes = np.diff(np.append(first, len(token)))
-        many = np.repeat((sizes > FEW) | (place[first] == 0) | (token[first] == known_many), sizes)
-        needed = place & 1 == 0
+        many = np.repeat((sizes > FEW) | (np.bitwise_or.reduceat(place, first) & FOR_OTHERS > 0) | (token[first] == known_many), sizes)
+        needed, size = place & BEYOND == 0, place // 4
         before = np.append(-1, np.maximum.accumulate(np.where(needed, np.arange(len(token)), -1))[:-1])
-        near = many & (before >= 0) & (token[before] == token) & (place // 2 <= RATIO * STAND_IN * (place[before] // 2))
+        near = many & (before >= 0) & (token[before] == token) & (size <= RATIO * STAND_IN**2 * size[before])
         found = [(node[before[near]], node[near], False)]
         for k in range(1, FEW):
             a, b = slice(0, -k), slice(k, None)
-            pair = ~many[a] & needed[a] & (token[a] == token[b]) & (4 * (place[b] // 2) <= 5 * (place[a] // 2))
+            pair = ~many[a] & needed[a] & (token[a] == token[b]) & (4 * size[b] <= 5 * size[a])
             found.append((node[a][pair], node[b][pair], True))
         single = np.concatenate([np.full(len(a), s) for a, _, s in found])
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate([f[0] for f in found])), pa.array(np.concatenate([f[1] for f in found])), pa.array(single)], ["a", "b", "single"])
@@ -203,7 +213,7 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         else:
             yield edges(rows, int(rows[0, -1]) if start == 0 else known_many)
             known_many = int(rows[0, -1])
-            last = start + np.flatnonzero(rows[1, start:] & 1 == 0)[-1:]
+            last = start + np.flatnonzero(rows[1, start:] & BEYOND == 0)[-1:]
             rest = rows[:, last]
     if rest.shape[1]:
         yield edges(rest, known_many)
