@@ -1,7 +1,7 @@
 """Document fingerprints by consistent weighted sampling.
 
-A text is a set of weighted terms: its different words, each weighing its
-length.  For each of a fixed number of samples, every term gets a value that
+A text is a set of weighted terms: its words, each weighing the characters that
+all its occurrences cover.  For each of a fixed number of samples, every term gets a value that
 depends on the term, its weight and random gamma variables seeded by the term
 alone; the smallest value is the sample.  Two texts share a sample with a
 probability equal to their generalised Jaccard similarity: the weight they have
@@ -66,6 +66,31 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     return dealt.select("*", F.lead("text").over(in_order).alias("next_text"), F.row_number().over(in_order).alias("place")).drop("sort_id")
 
 
+def _entry(part: Column, term: Column, weight: Column) -> Column:
+    return F.struct(part.cast("int").alias("part"), term.alias("term"), weight.cast("double").alias("weight"))
+
+
+def with_terms(versions: DataFrame) -> DataFrame:
+    """Add ``terms``, the different terms of ``version``, each with the characters that it covers in the text.
+
+    A term is a number: a hash with the length in its lowest four bits.  In
+    ascending order equal terms are neighbours, so the places where they end
+    say how often each occurs.
+    """
+    found = F.regexp_extract_all("version", F.lit(TERM), F.lit(0))
+    number = F.transform(found, lambda t: F.xxhash64(t).bitwiseAND(~15).bitwiseOR((F.char_length(t) - 1).cast("long")))
+    ordered = versions.withColumn("ordered", F.sort_array(number))
+    ends = F.filter(F.transform("ordered", lambda t, k: F.when(F.get("ordered", k + 1) == t, 0).otherwise(k + 1)), lambda end: end > 0)
+    counted = ordered.withColumn("ends", ends)
+
+    def entry(end: Column, k: Column) -> Column:
+        term = F.get("ordered", end - 1)
+        times = end - F.coalesce(F.get("ends", k - 1), F.lit(0))
+        return _entry(F.lit(None), term, times * (term.bitwiseAND(15) + 1))
+
+    return counted.withColumn("terms", F.transform("ends", entry)).drop("ordered", "ends")
+
+
 def fingerprint_edits(docs: DataFrame) -> DataFrame:
     """Fingerprint every text and its edited form, whose last quarter is the start of the next document.
 
@@ -80,14 +105,12 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     keys = ["id_range", "place", "borrowed", "doc_id", "n_chars"]
     texts = with_next_text(docs).select("id_range", "place", "borrowed", "doc_id", F.char_length("text").cast("long").alias("n_chars"), "text", edited.alias("edited"))
     texts = texts.withColumn("digest", F.sha2("edited", 256))
-    # The digest travels with the terms, as four numbers: entries that start with a space, which no term does.
-    digest = F.array(*(F.concat(F.lit(f" {k}"), F.substring("digest", 16 * k + 1, 16)) for k in range(4)))
+    # The digest travels with the terms, as four numbers marked by their part.
+    digest = F.array(*(_entry(F.lit(k), F.conv(F.substring("digest", 16 * k + 1, 16), 16, -10).cast("long"), F.lit(1.0)) for k in range(4)))
     versions = texts.select(*keys, F.expr("inline(array(struct(false AS is_edited, text AS version), struct(true AS is_edited, edited AS version)))"), digest.alias("digest"))
-    found = F.array_distinct(F.regexp_extract_all("version", F.lit(TERM), F.lit(0)))
-    entries = versions.select(*keys, "is_edited", F.explode(F.when(F.col("is_edited"), F.concat(found, "digest")).otherwise(F.concat(found, F.array(F.lit(" 4"))))).alias("entry"))
-    part = F.when(F.col("entry").startswith(" "), F.substring("entry", 2, 1).cast("int"))
-    value = F.when(F.col("entry").startswith(" "), F.conv(F.substring("entry", 3, 16), 16, -10).cast("long")).otherwise(F.xxhash64("entry"))
-    terms = entries.select(*keys, "is_edited", part.alias("part"), value.alias("term"), F.char_length("entry").cast("double").alias("weight"))
+    versions = with_terms(versions)
+    none = F.array(_entry(F.lit(4), F.lit(0).cast("long"), F.lit(1.0)))  # keeps texts without words
+    terms = versions.select(*keys, "is_edited", F.inline(F.concat("terms", F.when(F.col("is_edited"), F.col("digest")).otherwise(none))))
     # Entries of the digest never are the smallest.  A condition around the values would keep Spark from sharing their parts.
     terms = terms.withColumn("above", F.when(F.col("part").isNull(), 0.0).otherwise(float("inf")))
     samples = [F.min(sample_value("term", "weight", k) + F.col("above")).alias(f"s{k}") for k in range(SAMPLES)]
