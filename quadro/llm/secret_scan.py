@@ -28,18 +28,19 @@ PATTERNS = {
     "assign": r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
     "access": r"AKIA[A-Z0-9]{16,}",
     "hex": r"[0-9a-f]{24,}",
-    "random": r"[A-Za-z0-9+/_=-]{20,}",
+    # At least 20 characters, of which "=" can only be padding at the end: after a name it starts a value.
+    "random": r"[A-Za-z0-9+/_-]{18}(?:[A-Za-z0-9+/_-]{2,}+(?:=++(?![A-Za-z0-9+/_-]))?|(?:[A-Za-z0-9+/_-]=|==)(?![A-Za-z0-9+/_=-]))",
 }
 ASSIGNED_LENGTH = 6
 FALSE_SHARE = 0.01
-#: Encodings by their pattern, the first that matches, with their symbols in order.  Plain numbers and words are none.
+#: Encodings by their pattern without padding, the first that matches, with their symbols in order.  Plain numbers and words are none.
 _DIGITS, _UPPER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ENCODINGS = {
-    r"^([0-9]+|[A-Za-z]+|[A-Za-z0-9]*[_/=+-][^0-9]*)$": "",
+    r"^([0-9]+|[A-Za-z]+|([0-9]+|[A-Za-z]*)[_/+-][^0-9]*)$": "",
     r"^([0-9a-f]+|[0-9A-F]+)$": _DIGITS + "abcdef",
-    r"^[A-Z2-7]+=*$": _UPPER + "234567",
+    r"^[A-Z2-7]+$": _UPPER + "234567",
     r"^([A-Z0-9]+|[a-z0-9]+)$": _DIGITS + _UPPER.lower(),
-    r"^[A-Za-z0-9+/_-]+=*$": _UPPER + _UPPER.lower() + _DIGITS + "+/",
+    r"^[A-Za-z0-9+/_-]+$": _UPPER + _UPPER.lower() + _DIGITS + "+/",
 }
 #: The chance that two symbols of ordinary text are equal, and that neighbours differ in being a capital, small letter or digit.
 TEXT_REPEAT, TEXT_CHANGE = 0.066, 0.12
@@ -61,10 +62,9 @@ def _normal_below(z: Column) -> Column:
 
 def randomness_tests(candidates: DataFrame) -> DataFrame:
     """Add ``looks_random`` and ``p_ordinary`` to strings in ``match``; see the module's text."""
-    symbols = F.lit("")
+    body, symbols = F.regexp_replace("match", "=+$", ""), F.lit("")
     for pattern, own in reversed(ENCODINGS.items()):
-        symbols = F.when(F.col("match").rlike(pattern), own).otherwise(symbols)
-    body = F.regexp_replace("match", "=+$", "")
+        symbols = F.when(body.rlike(pattern), own).otherwise(symbols)
     df = candidates.withColumn("symbols", symbols).withColumn("body", F.when(F.length("symbols") <= 36, F.lower(body)).otherwise(F.translate(body, "-_", "+/")))
     df = df.withColumn("symbols", F.when(F.length("symbols") <= 36, F.lower("symbols")).otherwise(F.col("symbols")))
     df = df.withColumn("codes", F.expr("transform(split(body, ''), c -> CAST(locate(c, symbols) AS double))")).withColumn("n", F.size("codes").cast("double"))
