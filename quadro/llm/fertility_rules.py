@@ -5,7 +5,8 @@ token, the share of tokens that fall back to single bytes, and the entropy of
 the token distribution.  Ordinary prose of one language keeps to a narrow band
 of each; tables of symbols, shouting, random strings and endless repeats do
 not.  The bands come from the whole corpus, per language, as robust distances
-from the median, so they need no labels.
+from the median, so they need no labels.  Copies of a text count once there:
+however often a bad text is repeated, it does not widen the band.
 """
 
 from __future__ import annotations
@@ -106,7 +107,7 @@ def _measure(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatc
                 "token_entropy": np.array([_entropy(i) for i in ids]),
             }
             own = batch.slice(block.first, len(block))
-            yield pa.RecordBatch.from_arrays([own["doc_id"], own["lang"], *map(pa.array, measures.values())], ["doc_id", "lang", *measures])
+            yield pa.RecordBatch.from_arrays([own["doc_id"], own["lang"], own["digest"], *map(pa.array, measures.values())], ["doc_id", "lang", "digest", *measures])
 
 
 def judge_documents(docs: DataFrame, model_file: str) -> DataFrame:
@@ -121,14 +122,14 @@ def judge_documents(docs: DataFrame, model_file: str) -> DataFrame:
     """
     model = docs.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
     schema = (
-        "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
+        "doc_id long, lang string, digest long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
         " chars_per_token double, byte_share double, token_entropy double"
     )
-    measured = docs.select("doc_id", "text", "lang").mapInArrow(partial(_measure, model=model), schema)
+    measured = docs.select("doc_id", "text", "lang", F.xxhash64("text").alias("digest")).mapInArrow(partial(_measure, model=model), schema)
     failed = f"n_words < {LEAST_WORDS} OR 100 * n_repeat_words > {MOST_REPEATED_PERCENT} * n_words"
     measured = written(measured.withColumn("base_failed", F.expr(failed)), "fertility")
-    bands = measured.where("NOT base_failed").groupBy(F.col("lang").alias("band_lang"))
-    bands = bands.agg(*(F.percentile_approx(m, [0.25, 0.5, 0.75], 10000).alias(f"{m}_band") for m in LEAST_SPREAD))
+    distinct = measured.where("NOT base_failed").groupBy(F.col("lang").alias("band_lang"), "digest").agg(*(F.first(m).alias(m) for m in LEAST_SPREAD))
+    bands = distinct.groupBy("band_lang").agg(*(F.percentile_approx(m, [0.25, 0.5, 0.75], 10000).alias(f"{m}_band") for m in LEAST_SPREAD))
     inside = F.lit(True)
     for measure, least in LEAST_SPREAD.items():
         band = F.col(f"{measure}_band")
@@ -136,4 +137,4 @@ def judge_documents(docs: DataFrame, model_file: str) -> DataFrame:
         spread = F.greatest((band[2] - band[0]) / 1.35, F.lit(least))
         inside &= F.abs(F.col(measure) - band[1]) <= BAND_WIDTH * spread * F.sqrt(1 + SHORT_WORDS / F.greatest("n_words", F.lit(1)))
     joined = measured.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left")
-    return joined.select(*measured.columns, (~F.col("base_failed") & F.coalesce(inside, F.lit(True))).alias("kept"))
+    return joined.select(*measured.drop("digest").columns, (~F.col("base_failed") & F.coalesce(inside, F.lit(True))).alias("kept"))
