@@ -138,10 +138,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``mark``; other columns and rows stay as they are.
-
-    ``docs`` must be a stored table; see :func:`quadro.llm.tables.numbered`.
-    """
+    """``docs`` with every secret in ``text`` replaced by ``mark``; other columns and rows stay as they are."""
     rows = numbered(docs)
     found = find_secrets(rows.select(F.col(ROW).alias("doc_id"), "text")).where(F.size("spans") > 0)
     joined = rows.join(found.select(F.col("doc_id").alias(ROW), F.col("spans").alias("_spans")), ROW, "left")

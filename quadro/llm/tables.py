@@ -15,18 +15,18 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-#: Column that numbers the rows of a stored table.
+#: Column that numbers the rows of a table.
 ROW = "_row"
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """Number the rows of a stored table, so that repeated or null ids still tell rows apart.
+    """Number the rows of a table, so that repeated or null ids still tell rows apart.
 
-    Reading the same files gives the same numbers, so a result keyed by them
-    can be joined to the table again.  This does not hold for a table that a
-    shuffle computes.
+    The numbers are stored with the rows: how Spark splits files may change from
+    one scan to the next, and a result keyed by the numbers must still fit the
+    table when it is joined to it.
     """
-    return docs.withColumn(ROW, F.monotonically_increasing_id())
+    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
 
 
 def fold_of(doc_id: Column, folds: int) -> Column:
