@@ -62,19 +62,30 @@ class LanguageProfiles:
         for k, language in enumerate(self.languages):
             self.ranks[np.searchsorted(self.grams, profiles[language]), k] = np.arange(len(profiles[language]))
 
-    def identify(self, text: str | None) -> tuple[str, float]:
-        """The nearest language and how clearly it wins: 0 for a tie, 1 for a perfect match."""
+    def _distances(self, text: str | None) -> tuple[np.ndarray, int]:
+        """The distance to each language, and the largest possible one: 0 without letters or languages."""
         grams = ranked(*ngram_counts(text or ""))
         if not len(grams) or not self.languages:
-            return UNKNOWN, 0.0
+            return np.zeros(0), 0
         at = np.searchsorted(self.grams, grams)
         at[at == len(self.grams)] = 0
         at[self.grams[at] != grams] = len(self.grams)
         ranks = self.ranks[at]
-        distance = np.where(ranks < PROFILE_SIZE, np.abs(ranks - np.arange(len(grams))[:, None]), PROFILE_SIZE).sum(0)
+        return np.where(ranks < PROFILE_SIZE, np.abs(ranks - np.arange(len(grams))[:, None]), PROFILE_SIZE).sum(0), PROFILE_SIZE * len(grams)
+
+    def strangeness(self, text: str | None) -> float | None:
+        """The distance to the nearest language as a share of the largest possible one; None without letters or languages."""
+        distance, largest = self._distances(text)
+        return float(distance.min() / largest) if largest else None
+
+    def identify(self, text: str | None) -> tuple[str, float]:
+        """The nearest language and how clearly it wins: 0 for a tie, 1 for a perfect match."""
+        distance, largest = self._distances(text)
+        if not largest:
+            return UNKNOWN, 0.0
         order = np.argsort(distance, kind="stable")
         nearest = distance[order[0]]
-        second = distance[order[1]] if len(order) > 1 else PROFILE_SIZE * len(grams)
+        second = distance[order[1]] if len(order) > 1 else largest
         return self.languages[order[0]], float(1 - nearest / second) if second else 0.0
 
 
@@ -89,16 +100,20 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_arrays([pa.array([language] * len(grams), pa.string()), pa.array(grams), pa.array(counts)], ["lang", "gram", "times"])
 
 
+def _examples(labelled: DataFrame, sample_docs: int) -> DataFrame:
+    """``text`` and ``lang`` of labelled texts, of each language about ``sample_docs`` at most, chosen by a hash of the id."""
+    labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
+    share = labelled.groupBy("lang").agg(F.least(F.lit(1.0), sample_docs / F.count(F.lit(1))).alias("share"))
+    return labelled.join(share, "lang").where(F.expr("pmod(xxhash64(doc_id), 1000000) < share * 1000000")).select("text", "lang")
+
+
 def learn_profiles(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageProfiles:
     """Learn from ``labelled(doc_id, text, lang)``; rows without a text or a language teach nothing.
 
     A language with more documents than ``sample_docs`` is learned from a
     share of them, chosen by a hash of the id, of about that size.
     """
-    labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
-    share = labelled.groupBy("lang").agg(F.least(F.lit(1.0), sample_docs / F.count(F.lit(1))).alias("share"))
-    chosen = labelled.join(share, "lang").where(F.expr("pmod(xxhash64(doc_id), 1000000) < share * 1000000"))
-    counts = chosen.select("text", "lang").mapInArrow(_count_batches, "lang string, gram long, times long").groupBy("lang", "gram").agg(F.sum("times").alias("times"))
+    counts = _examples(labelled, sample_docs).mapInArrow(_count_batches, "lang string, gram long, times long").groupBy("lang", "gram").agg(F.sum("times").alias("times"))
     places = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("times"), "gram"))
     top = counts.withColumn("place", places).where(F.col("place") <= PROFILE_SIZE).orderBy("lang", "place").toPandas()
     return LanguageProfiles({language: own["gram"].to_numpy(np.int64) for language, own in top.groupby("lang")})
@@ -120,13 +135,35 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     return docs.select("doc_id", "text").mapInArrow(partial(_identify, profiles=shared), "doc_id long, lang_pred string, score double")
 
 
-def _keep(batches: Iterator[pa.RecordBatch], profiles) -> Iterator[pa.RecordBatch]:
+def _strangeness(batches: Iterator[pa.RecordBatch], profiles) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = pa.array([profiles.value.identify(text)[0] for text in batch["text"].to_pylist()], pa.string())
-        yield batch.filter(pc.not_equal(found, UNKNOWN))
+        yield pa.RecordBatch.from_arrays([pa.array([profiles.value.strangeness(text) for text in batch["text"].to_pylist()], pa.float64())], ["strangeness"])
+
+
+def strangeness_limit(labelled: DataFrame, profiles: LanguageProfiles, sample_docs: int = SAMPLE_DOCS) -> float:
+    """How strange a text in a known language may be, from ``labelled(doc_id, text, lang)``.
+
+    The limit lies halfway between the median of the labelled texts and a text
+    that has nothing in common with any profile, or higher where more than one
+    labelled text in a thousand lies beyond.
+    """
+    shared = labelled.sparkSession.sparkContext.broadcast(profiles)
+    found = _examples(labelled, sample_docs).select("text").mapInArrow(partial(_strangeness, profiles=shared), "strangeness double")
+    median, high = found.agg(F.percentile_approx("strangeness", [0.5, 0.999], 10000)).first()[0] or (1.0, 1.0)
+    return max((median + 1) / 2, high)
 
 
-def keep_identified(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose text is in a known language."""
+def _keep(batches: Iterator[pa.RecordBatch], profiles, limit: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = pa.array([profiles.value.strangeness(text) for text in batch["text"].to_pylist()], pa.float64())
+        yield batch.filter(pc.less_equal(found, limit))
+
+
+def keep_identified(docs: DataFrame, profiles: LanguageProfiles, limit: float = 1.0) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text is in a known language.
+
+    Texts without a letter go, and those stranger than ``limit``; see
+    :func:`strangeness_limit`.  A limit of 1 keeps every text with a letter.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
-    return docs.mapInArrow(partial(_keep, profiles=shared), docs.schema)
+    return docs.mapInArrow(partial(_keep, profiles=shared, limit=limit), docs.schema)
