@@ -15,6 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quadro.llm.fertility_rules import base_counts
 from quadro.llm.tables import written
@@ -127,7 +128,7 @@ def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k in (0, 1):
             own = rows[quality == k]
             total[k] += np.concatenate([[len(own)], own.sum(0), (own.T @ own).ravel()])
-    yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["place", "total"])
 
 
 def describe_documents(docs: DataFrame) -> DataFrame:
@@ -139,8 +140,8 @@ def learn_quality(described: DataFrame, labels: DataFrame) -> QuadraticDiscrimin
     """Learn from the described documents that ``labels(doc_id, quality)`` marks 0 or 1; other labels teach nothing."""
     labelled = described.join(labels.where("quality IN (0, 1)").select("doc_id", "quality"), "doc_id").select("statistics", "quality")
     total = np.zeros((2, 1 + FEATURES + FEATURES**2))
-    for row in labelled.mapInArrow(_sums, "total binary").toLocalIterator():
-        total += np.frombuffer(row["total"]).reshape(total.shape)
+    for place, value in labelled.mapInArrow(_sums, "place long, total double").groupBy("place").agg(F.sum("total")).collect():
+        total.flat[place] = value
     return QuadraticDiscriminant(total[:, 0], total[:, 1 : FEATURES + 1], total[:, FEATURES + 1 :].reshape(2, FEATURES, FEATURES))
 
 

@@ -17,11 +17,14 @@ from quadro.llm.histogram_shards import shard_documents
 from quadro.llm.length_packing import pack_documents
 from quadro.llm.maxent_model import score_documents, train_model
 from quadro.llm.rank_language import identify_languages, learn_profiles
+from quadro.llm.ranked_search import rank_documents
 from quadro.llm.secret_scan import KINDS, find_secrets
 from quadro.llm.sentence_pieces import encode_documents
 from quadro.llm.shingle_join import near_duplicate_classes
 from quadro.llm.tables import fold_of
+from quadro.llm.web_archives import page_number, read_archives, write_archives
 from quadro.llm.weighted_fingerprints import fingerprint_edits
+from quadro.session import new_run_dir
 
 
 def tokenizer_file(name: str) -> str:
@@ -66,9 +69,11 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
+    def number_of(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
     fixed = F.filter("spans", lambda s: s["kind"] < KINDS.index("random"))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS[:3])]
-    return found.select("doc_id", *counts, F.sha2(listed(fixed), 256).alias("base_sha256"), listed("spans").alias("spans"))
+    return found.select("doc_id", *map(number_of, KINDS[:3]), F.sha2(listed(fixed), 256).alias("base_sha256"), listed("spans").alias("spans"))
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,3 +111,16 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     judged = judge_documents(documents(spark, folder), tokenizer_file("piece_bpe_32k.model"))
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select(*first, "chars_per_token", "byte_share", "token_entropy")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What web archives hold of each page, once all pages are written to them: its payload, or a reference to an equal one."""
+    path = new_run_dir(spark, "web-archives")
+    write_archives(spark.read.parquet(f"{folder}/pages.parquet"), path)
+    records = read_archives(spark, path, payloads=False)
+    return records.select(page_number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page_number("refers_to").alias("refers_to"), "problem")
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents closest to each benchmark item by their words, to find training texts that give its answers away."""
+    return rank_documents(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))

@@ -74,7 +74,9 @@ class LanguageProfiles:
         return np.where(ranks < PROFILE_SIZE, np.abs(ranks - np.arange(len(grams))[:, None]), PROFILE_SIZE).sum(0), PROFILE_SIZE * len(grams)
 
     def strangeness(self, text: str | None) -> float | None:
-        """The distance to the nearest language as a share of the largest possible one; None without letters or languages."""
+        """The distance to the nearest language as a share of the largest possible one; None without letters, 0 if no language is known."""
+        if not self.languages:
+            return 0.0 if len(ngram_counts(text or "")[0]) else None
         distance, largest = self._distances(text)
         return float(distance.min() / largest) if largest else None
 
@@ -101,10 +103,14 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _examples(labelled: DataFrame, sample_docs: int) -> DataFrame:
-    """``text`` and ``lang`` of labelled texts, of each language about ``sample_docs`` at most, chosen by a hash of the id."""
+    """``text`` and ``lang`` of labelled texts, of each language about ``sample_docs`` at most, chosen by a hash of the id.
+
+    Every language's share, a small row like its profile, is sent to all
+    tasks, so texts that are not chosen never leave theirs.
+    """
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
     share = labelled.groupBy("lang").agg(F.least(F.lit(1.0), sample_docs / F.count(F.lit(1))).alias("share"))
-    return labelled.join(share, "lang").where(F.expr("pmod(xxhash64(doc_id), 1000000) < share * 1000000")).select("text", "lang")
+    return labelled.join(F.broadcast(share), "lang").where(F.expr("pmod(xxhash64(doc_id), 1000000) < share * 1000000")).select("text", "lang")
 
 
 def learn_profiles(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageProfiles:
@@ -163,7 +169,8 @@ def keep_identified(docs: DataFrame, profiles: LanguageProfiles, limit: float =
     """The rows of ``docs``, with all their columns, whose text is in a known language.
 
     Texts without a letter go, and those stranger than ``limit``; see
-    :func:`strangeness_limit`.  A limit of 1 keeps every text with a letter.
+    :func:`strangeness_limit`.  A limit of 1 keeps every text with a letter, and
+    so does a corpus without labelled documents, which has no profiles.
     """
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
     return docs.mapInArrow(partial(_keep, profiles=shared, limit=limit), docs.schema)

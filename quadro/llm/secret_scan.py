@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quadro.llm.tables import ROW, numbered, written
+from quadro.llm.tables import free_name, numbered, written
 
 #: Kinds in the order in which spans at one place are listed.
 KINDS = ("assign", "access", "hex", "random")
@@ -139,12 +139,13 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mark``; other columns and rows stay as they are."""
-    rows = numbered(docs)
-    found = find_secrets(rows.select(F.col(ROW).alias("doc_id"), "text")).where(F.size("spans") > 0)
-    joined = rows.join(found.select(F.col("doc_id").alias(ROW), F.col("spans").alias("_spans")), ROW, "left")
+    rows, row = numbered(docs)
+    own = free_name(rows, "spans")
+    found = find_secrets(rows.select(F.col(row).alias("doc_id"), "text")).where(F.size("spans") > 0)
+    joined = rows.join(found.select(F.col("doc_id").alias(row), F.col("spans").alias(own)), row, "left")
     # From the last span to the first, so that earlier positions stay valid; a span reaching into a later one ends where that began.
     clean = F.expr(
-        f"""aggregate(reverse(_spans), struct(text AS text, CAST(char_length(text) AS bigint) AS later),
+        f"""aggregate(reverse({own}), struct(text AS text, CAST(char_length(text) AS bigint) AS later),
         (s, x) -> struct(concat(left(s.text, int(x.start)), IF(x.end > s.later, '', '{mark}'), substring(s.text, int(least(x.end, s.later)) + 1)) AS text, x.start AS later)).text"""
     )
-    return joined.withColumn("text", F.when(F.col("_spans").isNotNull(), clean).otherwise(F.col("text"))).select(*docs.columns)
+    return joined.withColumn("text", F.when(F.col(own).isNotNull(), clean).otherwise(F.col("text"))).select(*docs.columns)

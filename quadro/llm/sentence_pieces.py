@@ -24,6 +24,7 @@ from quadro.llm.text_blocks import text_blocks
 from quadro.llm.token_cache import TokenCache
 
 SPACE = "▁".encode()
+CACHED_CHUNKS = 400_000
 _CHUNK = re.compile(rb"(?:\xe2\x96\x81)+(?:(?!\xe2\x96\x81).)*", re.DOTALL)
 
 
@@ -80,7 +81,7 @@ class PieceCodec:
         own.normalizer_spec.precompiled_charsmap = b""
         own.normalizer_spec.add_dummy_prefix = own.normalizer_spec.remove_extra_whitespaces = own.normalizer_spec.escape_whitespaces = False
         self._pieces = sentencepiece.SentencePieceProcessor(model_proto=own.SerializeToString())
-        self._cache = None if crossing or not self._plain else TokenCache(lambda new: self._pieces.encode([(SPACE + c).decode() for c in new], num_threads=1))
+        self._cache = None if crossing or not self._plain else TokenCache(lambda new: self._pieces.encode([(SPACE + c).decode() for c in new], num_threads=1), CACHED_CHUNKS)
 
     def normalize(self, text: bytes) -> tuple[bytes, np.ndarray]:
         """The normalised text, and for each of its bytes, and its end, the source byte it came from."""
@@ -139,6 +140,11 @@ class PieceCodec:
             chunks.append([c[len(SPACE) :] for c in _CHUNK.findall(text)] if b"" in own else own)
         return self._cache.ids(chunks)
 
+    def forget(self) -> None:
+        """Free the ids remembered since the task began."""
+        if self._cache is not None:
+            self._cache.clear()
+
     def spans(self, ids: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The source bytes, start and end, that each piece stands for."""
         ends = np.cumsum(self.piece_bytes[ids])
@@ -159,17 +165,20 @@ def lists(values: list[np.ndarray]) -> pa.Array:
 
 def _encode(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
     codec = piece_codec(model.value)
-    for batch in batches:
-        for block in text_blocks(batch["text"]):
-            edges = block.offsets
-            normal, source = zip(*(codec.normalize(block.data[a:b].tobytes()) for a, b in zip(edges[:-1], edges[1:], strict=True)), strict=True)
-            ids = codec.ids(list(normal))
-            starts, ends = zip(*map(codec.spans, ids, source), strict=True)
-            decoded = codec.decoder.decode([i.tolist() for i in ids], num_threads=1)
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].slice(block.first, len(block)), lists(ids), lists(starts), lists(ends), pa.array(decoded, pa.string())],
-                ["doc_id", "ids", "starts", "ends", "decoded"],
-            )
+    try:
+        for batch in batches:
+            for block in text_blocks(batch["text"]):
+                edges = block.offsets
+                normal, source = zip(*(codec.normalize(block.data[a:b].tobytes()) for a, b in zip(edges[:-1], edges[1:], strict=True)), strict=True)
+                ids = codec.ids(list(normal))
+                starts, ends = zip(*map(codec.spans, ids, source), strict=True)
+                decoded = codec.decoder.decode([i.tolist() for i in ids], num_threads=1)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].slice(block.first, len(block)), lists(ids), lists(starts), lists(ends), pa.array(decoded, pa.string())],
+                    ["doc_id", "ids", "starts", "ends", "decoded"],
+                )
+    finally:
+        codec.forget()
 
 
 def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadro.llm.tables import linked_groups, written
+from quadro.llm.tables import linked_groups, with_labels, written
 from quadro.llm.text_blocks import Words, mix, text_blocks, windows
 
 SHINGLE_WORDS = 5
@@ -373,5 +373,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         links = links.union(_large_group_links(large))
     classes = linked_groups(links, "shingle-components")
     labelled = described.join(classes, "node", "left").withColumn("class", F.coalesce("root", "node"))
-    smallest = labelled.where("class IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("component_id"))
-    return labelled.join(smallest, "class", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    labelled = written(labelled.select("doc_id", "n_shingles", "class"), "shingle-labels")
+    smallest = labelled.where("class IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("component_id"), F.count(F.lit(1)).alias("members"))
+    # A document without company is its class's smallest id already.
+    shared = written(smallest.where("members > 1"), "shingle-shared-classes")
+    return with_labels(labelled, shared, "class").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -15,18 +15,42 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-#: Column that numbers the rows of a table.
-ROW = "_row"
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until ``docs`` has no column of that name."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
-def numbered(docs: DataFrame) -> DataFrame:
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
     """Number the rows of a table, so that repeated or null ids still tell rows apart.
 
+    Returns the table and the name of its new column.
     The numbers are stored with the rows: how Spark splits files may change from
     one scan to the next, and a result keyed by the numbers must still fit the
     table when it is joined to it.
     """
-    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
+    row = free_name(docs, "row")
+    return written(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-rows"), row
+
+
+#: A key is common if more than this share of the labelled rows have it, so there are few such keys.
+COMMON_SHARE = 1 / 1000
+
+
+def with_labels(rows: DataFrame, labels: DataFrame, key: str) -> DataFrame:
+    """Left join of ``rows`` to ``labels``, which holds one row per ``key`` and, in ``members``, how many rows have it.
+
+    The labels of common keys, under a thousand, go to every task, so their
+    rows stay where they are; all other rows meet their label by a shuffle.
+    ``labels`` is read several times: pass a written table.
+    """
+    common_from = (labels.agg(F.sum("members")).first()[0] or 0) * COMMON_SHARE
+    common = F.broadcast(labels.where(F.col("members") > common_from).drop("members"))
+    rare = labels.where(F.col("members") <= common_from).drop("members")
+    others = rows.join(common.select(key), key, "left_anti").join(rare, key, "left")
+    return rows.join(common, key).unionByName(others)
 
 
 def fold_of(doc_id: Column, folds: int) -> Column:

@@ -83,11 +83,14 @@ def text_blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[TextB
 
 
 class Words:
-    """The words of a block: byte ``starts`` and ``ends``, ``doc`` of each, and ``first``: each document's first word."""
+    """The words of a block: byte ``starts`` and ``ends``, ``doc`` of each, and ``first``: each document's first word.
 
-    def __init__(self, block: TextBlock, fold_case: bool = True):
+    ``between`` marks the bytes that part words.
+    """
+
+    def __init__(self, block: TextBlock, fold_case: bool = True, between: np.ndarray = _SPACE):
         data = _LOWER[block.data] if fold_case else block.data
-        inside = ~_SPACE[data]
+        inside = ~between[data]
         edges = block.offsets[:-1][np.diff(block.offsets) > 0]
         before = np.empty_like(inside)
         before[1:], before[:1] = inside[:-1], False

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 
-#: Chunks remembered per worker; a full table starts anew, which bounds its memory.
+#: Chunks remembered at a time; a full table starts anew, which bounds its memory to about 200 MB.
 MOST_CHUNKS = 1_200_000
 
 
@@ -29,20 +29,25 @@ class _Places(dict):
 
 
 class TokenCache:
-    """Encodes sequences of chunks with ``encode``, which takes the chunks not seen before."""
+    """Encodes sequences of chunks with ``encode``, which takes the chunks not seen before.
 
-    def __init__(self, encode: Callable[[list[bytes]], Iterable[Sequence[int]]]):
-        self._encode = encode
-        self._clear()
+    Workers outlive their tasks, so a task calls ``clear`` when it ends; else
+    its chunks would take memory from whatever the worker does next.
+    """
 
-    def _clear(self) -> None:
+    def __init__(self, encode: Callable[[list[bytes]], Iterable[Sequence[int]]], most_chunks: int = MOST_CHUNKS):
+        self._encode, self._most_chunks = encode, most_chunks
+        self.clear()
+
+    def clear(self) -> None:
+        """Forget all chunks."""
         self._places = _Places()
         self._ids, self._starts, self._lengths = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def ids(self, texts: list[list[bytes]]) -> list[np.ndarray]:
         """The ids of each text, given as its list of chunks."""
-        if len(self._places) > MOST_CHUNKS:
-            self._clear()
+        if len(self._places) > self._most_chunks:
+            self.clear()
         at = [np.fromiter(map(self._places.__getitem__, chunks), np.int64, len(chunks)) for chunks in texts]
         if self._places.new:
             self._learn()
