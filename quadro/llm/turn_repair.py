@@ -190,7 +190,9 @@ def repair_conversations(examined: DataFrame) -> DataFrame:
     Blank and repeated messages are always deleted; inserted ones have an empty
     text.  An empty table gives no edits.
     """
-    light = examined.select("conv_id", "place", "letter", "fault").repartition("conv_id").sortWithinPartitions("conv_id", "place")
+    # Few bytes but much work a message: a fixed number keeps adaptive execution from joining the partitions.
+    tasks = int(examined.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    light = examined.select("conv_id", "place", "letter", "fault").repartition(tasks, "conv_id").sortWithinPartitions("conv_id", "place")
     edits = light.mapInArrow(_repair, "conv_id long, step long, place long, edit string, new_role string, cost long")
     texts = examined.select(F.col("conv_id").alias("own_id"), F.col("place").alias("own_place"), F.col("role").alias("old_role"), "text")
     joined = edits.join(texts, F.col("conv_id").eqNullSafe(F.col("own_id")) & (F.col("place") == F.col("own_place")), "left")
