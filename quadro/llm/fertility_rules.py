@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadro.llm.sentence_pieces import piece_codec
-from quadro.llm.tables import written
+from quadro.llm.tables import free_name, written
 from quadro.llm.text_blocks import TextBlock, Words, mix, span_hashes, text_blocks, windows
 
 LEAST_WORDS = 50
@@ -94,7 +94,12 @@ def _entropy(ids: np.ndarray) -> float:
     return float(1 - (counts * np.log(counts)).sum() / (len(ids) * np.log(len(ids))))
 
 
+#: What is measured of each text, beside its digest.
+MEASURES = {"n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup_lines": "long", "n_repeat_words": "long"} | dict.fromkeys(LEAST_SPREAD, "double")
+
+
 def _measure(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
+    """The rows as they come, with the measures of their ``text`` in one more column."""
     codec = piece_codec(model.value)
     try:
         for batch in batches:
@@ -108,11 +113,38 @@ def _measure(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatc
                     "token_entropy": np.array([_entropy(i) for i in ids]),
                 }
                 own = batch.slice(block.first, len(block))
-                yield pa.RecordBatch.from_arrays([own["doc_id"], own["lang"], own["digest"], *map(pa.array, measures.values())], ["doc_id", "lang", "digest", *measures])
+                column = pa.StructArray.from_arrays([pa.array(measures[name]) for name in MEASURES], list(MEASURES))
+                yield pa.RecordBatch.from_arrays([*own.columns[:-1], column], own.schema.names)
     finally:
         codec.forget()
 
 
+def _measured(docs: DataFrame, model_file: str) -> tuple[DataFrame, str]:
+    """``docs``, which hold ``text`` and ``lang``, with a struct of the text's measures, and the struct's name."""
+    own = free_name(docs, "measures")
+    model = docs.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
+    empty = F.lit(None).cast("struct<" + ",".join(f"{name}:{kind}" for name, kind in MEASURES.items()) + ">")
+    rows = docs.withColumn(own, empty)
+    measured = rows.mapInArrow(partial(_measure, model=model), rows.schema)
+    failed = F.expr(f"{own}.n_words < {LEAST_WORDS} OR 100 * {own}.n_repeat_words > {MOST_REPEATED_PERCENT} * {own}.n_words")
+    return measured.withColumn(own, F.col(own).withField("base_failed", failed).withField("digest", F.xxhash64("text"))), own
+
+
+def _with_verdict(measured: DataFrame, own: str) -> DataFrame:
+    """Add ``kept`` to the measures of a written table; every language's bands, a small row, go to all tasks."""
+    lang, bands = free_name(measured, "band_lang"), free_name(measured, "bands")
+    distinct = measured.select(F.col("lang").alias(lang), f"{own}.*").where("NOT base_failed").groupBy(lang, "digest").agg(*(F.first(m).alias(m) for m in LEAST_SPREAD))
+    quartiles = distinct.groupBy(lang).agg(F.struct(*(F.percentile_approx(m, [0.25, 0.5, 0.75], 10000).alias(m) for m in LEAST_SPREAD)).alias(bands))
+    inside = F.lit(True)
+    for measure, least in LEAST_SPREAD.items():
+        band, value = F.col(bands)[measure], F.col(own)[measure]
+        # The distance between quartiles of a normal distribution is 1.35 standard deviations.
+        spread = F.greatest((band[2] - band[0]) / 1.35, F.lit(least))
+        inside &= F.abs(value - band[1]) <= BAND_WIDTH * spread * F.sqrt(1 + SHORT_WORDS / F.greatest(F.col(own)["n_words"], F.lit(1)))
+    joined = measured.join(F.broadcast(quartiles), F.col("lang").eqNullSafe(F.col(lang)), "left").drop(lang)
+    return joined.withColumn(own, F.col(own).withField("kept", ~F.col(own)["base_failed"] & F.coalesce(inside, F.lit(True)))).drop(bands)
+
+
 def judge_documents(docs: DataFrame, model_file: str) -> DataFrame:
     """Judge every row of ``docs(doc_id, text, lang)``.
 
@@ -123,21 +155,15 @@ def judge_documents(docs: DataFrame, model_file: str) -> DataFrame:
     is a language of its own.  A language whose texts all fail the base rules
     has no band.
     """
-    model = docs.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
-    schema = (
-        "doc_id long, lang string, digest long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
-        " chars_per_token double, byte_share double, token_entropy double"
-    )
-    measured = docs.select("doc_id", "text", "lang", F.xxhash64("text").alias("digest")).mapInArrow(partial(_measure, model=model), schema)
-    failed = f"n_words < {LEAST_WORDS} OR 100 * n_repeat_words > {MOST_REPEATED_PERCENT} * n_words"
-    measured = written(measured.withColumn("base_failed", F.expr(failed)), "fertility")
-    distinct = measured.where("NOT base_failed").groupBy(F.col("lang").alias("band_lang"), "digest").agg(*(F.first(m).alias(m) for m in LEAST_SPREAD))
-    bands = distinct.groupBy("band_lang").agg(*(F.percentile_approx(m, [0.25, 0.5, 0.75], 10000).alias(f"{m}_band") for m in LEAST_SPREAD))
-    inside = F.lit(True)
-    for measure, least in LEAST_SPREAD.items():
-        band = F.col(f"{measure}_band")
-        # The distance between quartiles of a normal distribution is 1.35 standard deviations.
-        spread = F.greatest((band[2] - band[0]) / 1.35, F.lit(least))
-        inside &= F.abs(F.col(measure) - band[1]) <= BAND_WIDTH * spread * F.sqrt(1 + SHORT_WORDS / F.greatest("n_words", F.lit(1)))
-    joined = measured.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left")
-    return joined.select(*measured.drop("digest").columns, (~F.col("base_failed") & F.coalesce(inside, F.lit(True))).alias("kept"))
+    measured, own = _measured(docs.select("doc_id", "text", "lang"), model_file)
+    judged = _with_verdict(written(measured.drop("text"), "fertility"), own)
+    return judged.select("doc_id", "lang", f"{own}.*").drop("digest")
+
+
+def keep_good_documents(docs: DataFrame, model_file: str) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that :func:`judge_documents` keeps.
+
+    They are written once with their measures, and stay where they are.
+    """
+    measured, own = _measured(docs, model_file)
+    return _with_verdict(written(measured, "judged-documents"), own).where(F.col(own)["kept"]).select(*docs.columns)
