@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quadro import session as S
-from quadro.operators import audits, history, metrics, ownership, people
+from quadro.operators import audits, history, influence, loops, metrics, overlap, ownership, people, similar_names, stays
 from quadro.operators.state import COMPANIES, PARTNERS, cleaned_rows, company_size_state, current_state, partner_keys
 from quadro.plans.lake import Lake
 from quadro.schemas import LOAD_MONTH
@@ -130,6 +130,38 @@ def ultimate_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     return ownership.ultimate_owners(spark, cleaned_rows(_partners_raw(spark, data_dir), PARTNERS), work)
 
 
+def circular_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies that own each other in a loop, directly or through others, by each company's latest partner file."""
+    rows = ownership.latest_partner_rows(cleaned_rows(_partners_raw(spark, data_dir), PARTNERS))
+    return loops.ownership_loops(spark, ownership.ownership_edges(rows), S.new_run_dir(spark, "ownership-loops"))
+
+
+def influential_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every owner weighed by all companies that stand below it, directly or through chains."""
+    return influence.influential_owners(spark, cleaned_rows(_partners_raw(spark, data_dir), PARTNERS), S.new_run_dir(spark, "influential-owners"))
+
+
+def similar_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of almost equal company names: likely re-registrations of one business."""
+    names = similar_names.latest_names(_companies_raw(spark, data_dir))
+    return similar_names.similar_names(spark, names, S.new_run_dir(spark, "similar-names"))
+
+
+def partner_entry_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's name, capital and size as they were when a new partner joined."""
+    return stays.partner_entry_context(cleaned_rows(_companies_raw(spark, data_dir), COMPANIES), _partner_rows_with_month(spark, data_dir))
+
+
+def partner_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long partners stay: the share still there after each number of months."""
+    return stays.partner_retention(_partner_rows_with_month(spark, data_dir))
+
+
+def month_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated companies that any two load months share, and that they hold together."""
+    return overlap.month_overlap(_companies_raw(spark, data_dir))
+
+
 def person_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     """All companies that each person has been a partner of."""
     return people.person_portfolios(_partners_raw(spark, data_dir))
