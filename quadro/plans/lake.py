@@ -17,6 +17,7 @@ Jobs:
 
 from __future__ import annotations
 
+import json
 import time
 from dataclasses import dataclass, field
 from functools import reduce
@@ -75,7 +76,11 @@ class Lake:
         return f"{self.root}/streamed"
 
     def bronze_rows(self, spark: SparkSession, entity: str) -> DataFrame:
-        """All raw rows of ``entity``: the kept history plus everything loaded or streamed here, without undone runs."""
+        """All raw rows of ``entity``: the kept history plus everything loaded or streamed here.
+
+        Undone runs are left out, and so are loads whose files are still being
+        moved in: a load is seen whole or not at all.
+        """
         parts = []
         if entity in self.history:
             parts.append(spark.read.parquet(self.history[entity]))
@@ -88,9 +93,22 @@ class Lake:
         out = parts[0]
         for part in parts[1:]:
             out = out.unionByName(part)
-        if S.path_exists(spark, self.undone):
-            out = without_loads(out, [row["load_time"] for row in spark.read.parquet(self.undone).collect()])
-        return out
+        moving = [load["load_time"] for load in self.open_loads(spark, until="published").values()]
+        return without_loads(out, self.undone_times(spark) + moving)
+
+    def undone_times(self, spark: SparkSession) -> list[int]:
+        """Load times of undone runs, in microseconds since the epoch."""
+        return [row["load_time"] for row in spark.read.parquet(self.undone).collect()] if S.path_exists(spark, self.undone) else []
+
+    def marker(self, load: str, state: str) -> str:
+        """The small file that tells that a load has reached a state."""
+        return f"{self.progress}/{load}.{state}"
+
+    def open_loads(self, spark: SparkSession, until: str) -> dict[str, dict]:
+        """Loads that are staged but have not reached the state ``until``, by name, with what staging noted."""
+        names = {name for name, _ in S.list_children(spark, self.progress)}
+        loads = sorted(name.removesuffix(".staged") for name in names if name.endswith(".staged"))
+        return {load: json.loads(S.read_marker(spark, self.marker(load, "staged"))) for load in loads if f"{load}.{until}" not in names}
 
     def silver(self, entity: str) -> str:
         return f"{self.root}/silver/{entity}"

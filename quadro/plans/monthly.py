@@ -6,15 +6,19 @@ into Bronze when all their rows are readable, upsert the new rows into Silver,
 rebuild Gold and, when a serving database is configured, truncate and reload
 its table.
 
-``backfill`` runs every pending request in order and survives being stopped
-at any point.  Progress is kept as small marker files under the lake:
+``backfill`` runs every pending request in order.  Both survive being stopped
+at any point, if one of them runs at a time.  Progress is kept as small marker
+files under the lake:
 
 * ``staged``: the request's Bronze rows are completely written to a private
   staging folder, with the load time they carry;
 * ``published``: those files have been moved into the Bronze tables;
 * ``done``: Silver and Gold include the request (all pending ones are merged together).
 
-On restart a request marked ``done`` is skipped; a ``staged`` request has its
+A load that is staged but not published is no part of Bronze yet, even if some
+of its files are there.  The next monthly load finishes one that was stopped.
+
+When a backfill restarts, a request marked ``done`` is skipped, unless its run was undone; a ``staged`` request has its
 remaining staged files moved (files already moved are gone from staging, so
 none moves twice); a request without ``staged`` writes a fresh staging
 folder.  Each request's rows therefore enter Bronze exactly once.  The Silver
@@ -125,6 +129,13 @@ def _publish(spark, lake, info) -> None:
         raise
 
 
+def _enter_bronze(spark, lake, name: str, info: dict) -> None:
+    """Move a staged load into Bronze, or what is left of it if a run was stopped on the way."""
+    if not S.path_exists(spark, lake.marker(name, "published")):
+        _publish(spark, lake, info)
+        S.write_marker(spark, lake.marker(name, "published"), "")
+
+
 def _merge_and_publish(spark, lake, loads: list[dict], export: JdbcTarget | None) -> DataFrame:
     """Merge the raw rows of one or several loads into Silver, once per entity, and rebuild Gold once."""
     batches = [(info["month"], info["load_time"]) for info in loads]
@@ -157,16 +168,38 @@ def monthly_load(
     urls, request_id = check_request(request, pages)
     month = request.first()["ano_mes"]
     load_time = now_micros() if load_time is None else load_time
+    loads = {name: info for name, info in lake.open_loads(spark, until="done").items() if name.startswith("load=")}
+    for name, info in loads.items():
+        log.warning("finishing %s of %s, which was stopped", name, info["month"])
+        _enter_bronze(spark, lake, name, info)
     info = _stage(spark, lake, archives, request_id, month, urls, load_time)
-    _publish(spark, lake, info)
-    return _merge_and_publish(spark, lake, [info], export)
+    name = f"load={load_time}-{uuid.uuid4().hex[:8]}"
+    S.write_marker(spark, lake.marker(name, "staged"), json.dumps(info))
+    try:
+        _enter_bronze(spark, lake, name, info)
+    except Exception:
+        S.rename(spark, lake.marker(name, "staged"), lake.marker(name, "withdrawn"))
+        raise
+    loads[name] = info
+    gold = _merge_and_publish(spark, lake, list(loads.values()), export)
+    for name in loads:
+        S.write_marker(spark, lake.marker(name, "done"), "")
+    return gold
 
 
 # ---------------------------------------------------------------- backfill
 
 
-def _marker(lake: Lake, request_id: int, state: str) -> str:
-    return f"{lake.progress}/request={request_id}.{state}"
+def _forget_undone(spark, lake: Lake, name: str, undone: list[int]) -> None:
+    """Set the markers of an undone load aside, so that it can be loaded again.
+
+    The one that names the load time goes last: if this is stopped, the next run goes on.
+    """
+    text = S.read_marker(spark, lake.marker(name, "staged"))
+    if text and (load_time := json.loads(text)["load_time"]) in undone:
+        for state in ("done", "published", "staged"):
+            if S.path_exists(spark, lake.marker(name, state)):
+                S.rename(spark, lake.marker(name, state), lake.marker(name, f"{state}-undone-{load_time}"))
 
 
 def pending_requests(requests: DataFrame, archives: DataFrame) -> DataFrame:
@@ -206,9 +239,12 @@ def backfill(
     for r in discovery.archive_manifest(requests, pages).join(downloaded, "url", "left").collect():
         manifest.setdefault(r["request_id"], []).append((r["kind"], r["url"], bool(r["downloaded"])))
     steps = 0
+    undone = lake.undone_times(spark)
     for row in order.collect():
         rid = row["request_id"]
-        if S.path_exists(spark, _marker(lake, rid, "done")):
+        name = f"request={rid}"
+        _forget_undone(spark, lake, name, undone)
+        if S.path_exists(spark, lake.marker(name, "done")):
             report["already_done"].append(rid)
             continue
         if row["status"] != "ok":
@@ -221,7 +257,7 @@ def backfill(
             log.warning("request %s skipped: archives not downloaded: %s", rid, missing)
             continue
         urls = sorted((kind, url) for kind, url, _ in manifest[rid])
-        text = S.read_marker(spark, _marker(lake, rid, "staged"))
+        text = S.read_marker(spark, lake.marker(name, "staged"))
         if text:
             info = json.loads(text)
         else:
@@ -231,13 +267,11 @@ def backfill(
                 report["skipped"].append({"request_id": rid, "status": "unreadable_rows", "reason": str(error)})
                 log.warning("request %s skipped: %s", rid, error)
                 continue
-            S.write_marker(spark, _marker(lake, rid, "staged"), json.dumps(info))
+            S.write_marker(spark, lake.marker(name, "staged"), json.dumps(info))
         steps += 1
         if stop_after is not None and steps >= stop_after:
             return report
-        if not S.path_exists(spark, _marker(lake, rid, "published")):
-            _publish(spark, lake, info)
-            S.write_marker(spark, _marker(lake, rid, "published"), "")
+        _enter_bronze(spark, lake, name, info)
         published[rid] = info
         steps += 1
         if stop_after is not None and steps >= stop_after:
@@ -245,7 +279,7 @@ def backfill(
     if published:
         _merge_and_publish(spark, lake, list(published.values()), export)
     for rid in published:
-        S.write_marker(spark, _marker(lake, rid, "done"), "")
+        S.write_marker(spark, lake.marker(f"request={rid}", "done"), "")
         report["loaded"].append(rid)
     return report
 

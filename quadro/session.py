@@ -106,6 +106,14 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     _fs(spark, path).mkdirs(_jpath(spark, path))
 
 
+def remove_empty_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made, if nothing is in it."""
+    fs = _fs(spark, path)
+    jp = _jpath(spark, path)
+    if fs.exists(jp) and not len(fs.listStatus(jp)):
+        fs.delete(jp, False)
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     """Move ``src`` to ``dst``, creating the parent of ``dst`` if needed; True on success."""
     fs = _fs(spark, src)

@@ -19,6 +19,7 @@ import logging
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -229,14 +230,26 @@ def partitioned_append(df: DataFrame, path: str, partition_by: str = "ano_mes",
 def partition_path_append(df: DataFrame, table_root: str, month: str, partition_by: str = "ano_mes") -> str:
     """Append one month's rows straight into ``<root>/<col>=<month>``, as a partitioned append would lay them out.
 
-    Every row must carry ``month``; otherwise the batch is refused before
-    anything is written.  The month stays in the path only, not in the files.
+    Every row must carry ``month``; otherwise the batch is refused and nothing
+    of it is written.  Rows are checked as they are written, so the batch is
+    read once; a refused row fails the job, whose files were not yet committed.
+    The month stays in the path only, not in the files.
     """
-    bad = df.where(~F.col(partition_by).eqNullSafe(F.lit(month))).limit(1).count()
-    if bad:
-        raise ValueError(f"batch holds rows whose {partition_by} is not {month}; nothing written")
     target = f"{table_root.rstrip('/')}/{partition_by}={month}"
-    df.drop(partition_by).write.mode("append").parquet(target)
+    refusal = f"batch holds rows whose {partition_by} is not {month}; nothing written"
+    own = F.when(F.col(partition_by).eqNullSafe(F.lit(month)), F.lit(True)).otherwise(F.raise_error(F.lit(refusal)).cast("boolean"))
+    # The first commit protocol shows no file of a job before all its tasks are done; the second would.
+    writer = df.where(own).drop(partition_by).write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "1")
+    spark = df.sparkSession
+    made = [folder for folder in (target, table_root) if not S.path_exists(spark, folder)]
+    try:
+        writer.parquet(target)
+    except PySparkException as error:
+        for folder in made:
+            S.remove_empty_folder(spark, folder)
+        if refusal in str(error):
+            raise ValueError(refusal) from error
+        raise
     return target
 
 

@@ -9,6 +9,7 @@ from quadro import session as S
 from quadro.plans import loads, sources, tables
 from quadro.plans.lake import Lake, bronze_ingest, raw_table
 from quadro.plans.monthly import UnreadableRows, backfill, monthly_load
+from quadro.plans.rollback import undo_last_load
 from quadro.sources import storage
 from quadro.sources.storage import input_table
 from quadro.streaming import bronze as streamed
@@ -60,6 +61,47 @@ def test_failed_loads_leave_bronze_unchanged(spark, month_inputs, monkeypatch):
     assert _bronze_counts(spark, lake) == before
 
 
+def test_a_load_stopped_between_two_moves_is_not_seen_until_it_is_finished(spark, month_inputs, monkeypatch):
+    pages, archives = month_inputs
+    lake = Lake(S.new_run_dir(spark, "test-stopped-load"))
+
+    def seen():
+        return [lake.bronze_rows(spark, name).count() for name in ("companies", "partners")]
+
+    monthly_load(spark, lake, request(spark, 1, "2025-09", 1, 1), pages, archives)
+    assert seen() == [7, 11]
+
+    rename = S.rename
+
+    def stopped(spark, src, dst):
+        if "/bronze/partners/" in dst:
+            raise KeyboardInterrupt  # ends the run as a lost process would: nothing is tidied up
+        return rename(spark, src, dst)
+
+    monkeypatch.setattr(S, "rename", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        monthly_load(spark, lake, request(spark, 2, "2025-09", 1, 1), pages, archives)
+    monkeypatch.undo()
+    assert _bronze_counts(spark, lake) == [14, 11] and seen() == [7, 11]
+
+    monthly_load(spark, lake, request(spark, 3, "2025-09", 1, 1), pages, archives)
+    assert _bronze_counts(spark, lake) == seen() == [21, 33]
+    assert not lake.open_loads(spark, until="done")
+
+
+def test_backfill_loads_an_undone_request_again(spark, month_inputs):
+    pages, archives = month_inputs
+    lake = Lake(S.new_run_dir(spark, "test-undone-request"))
+    monthly_load(spark, lake, request(spark, 1, "2025-09", 1, 1), pages, archives)
+    requests = request(spark, 2, "2025-09", 1, 1)
+    assert backfill(spark, lake, requests, pages, archives)["loaded"] == [2]
+    undo_last_load(spark, lake)
+    assert lake.bronze_rows(spark, "companies").count() == 7
+    assert backfill(spark, lake, requests, pages, archives)["loaded"] == [2]
+    assert backfill(spark, lake, requests, pages, archives)["already_done"] == [2]
+    assert lake.bronze_rows(spark, "companies").count() == 14
+
+
 def test_backfill_skips_unreadable_archives_and_merges_once(spark, month_inputs):
     pages, archives = month_inputs
     lake = Lake(S.new_run_dir(spark, "test-merge-once"))
