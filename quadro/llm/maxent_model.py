@@ -1,16 +1,22 @@
 """A hashed maximum-entropy language model.
 
-The probability of a word is that of its class, given the words before it,
-times that of the word within its class.  Classes come from word endings.  The
-class is a softmax over hashed features: the word before, the one before that
-(a skip feature), both together, and their classes.  Words within a class
-follow their training counts; the words seen once tell how likely an unseen
-one is.
+Words are sorted into classes, and classes into wider classes, at most sixteen
+in each, until every frequent word has a place of its own.  The probability of
+a word is the product of the choices that lead to it.  Each choice is a softmax
+over its (at most) sixteen ways: how often training took each of them, changed
+by weights of hashed features: the word before, the one before that (a skip
+feature), both together, and the endings of both.  So the words before decide
+between any two frequent words, also between two of one class.
+
+Rare words share one place for each kind of word ending.  Within it, words follow
+their training counts, and an unseen word counts as a share of its own.
 
 Training is spread over the cluster: each task takes gradient steps over its own
 documents, starting from the common weights, and the weights of all tasks are
-averaged.  Frequent words are looked up in a table of bounded size that every
-task holds; counts of all other words come from a join.
+averaged, each by how often a task used it.  The number of weights grows with
+the number of distinct words, up to ``MOST_ROWS``.  Frequent words are looked up
+in a table of bounded size that every task holds; counts of all other words come
+from a join.
 """
 
 from __future__ import annotations
@@ -27,11 +33,13 @@ from pyspark.sql import functions as F
 from quadro.llm.tables import written
 from quadro.llm.text_blocks import TextBlock, Words, mix, text_blocks
 
+#: Kinds of word endings, and ways of one choice.
 CLASSES = 16
-#: Hashed values per kind of feature, and kinds.
-BUCKETS = 4096
-KINDS = 4
-STEP_TOKENS = 16384
+WAYS = 16
+#: Rows of weights, one per hashed feature and choice: at least, and at most (32 MB in every task).
+LEAST_ROWS = 1 << 14
+MOST_ROWS = 1 << 19
+STEP_TOKENS = 8192
 RATE = 0.3
 #: Averaging rounds; each document is trained on in one of them.
 ROUNDS = 2
@@ -39,13 +47,14 @@ ROUNDS = 2
 FREQUENT_WORDS = 1 << 17
 WEIGHT_PARTS = 64
 END = np.uint64(0x5BD1E99500000000)
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def tokens_of(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word numbers of a block, the document of each, and the features before each.
 
     A document is its words and one end.  The lowest four bits of a word's
-    number are its class.
+    number tell the kind of its ending.
     """
     words = Words(block)
     size = words.ends - words.starts
@@ -60,30 +69,105 @@ def tokens_of(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     one[starts] = 0
     two = np.append(np.uint64(0), one[:-1])
     two[starts] = 0
-    classes = (one % np.uint64(CLASSES)) * np.uint64(CLASSES) + two % np.uint64(CLASSES) + np.uint64(1) * (one == 0)
-    values = [one >> np.uint64(8), two >> np.uint64(8), mix(one * np.uint64(3) + two), classes]
-    features = np.stack([(v % np.uint64(BUCKETS)).astype(np.int64) + k * BUCKETS for k, v in enumerate(values)])
-    return number.view(np.int64), doc, features
+    endings = (one % np.uint64(CLASSES)) * np.uint64(CLASSES) + two % np.uint64(CLASSES) + np.uint64(1000) * (one == 0)
+    values = [one, two, one * np.uint64(3) + two, endings]
+    return number.view(np.int64), doc, np.stack([mix(v + np.uint64(k)) for k, v in enumerate(values)])
 
 
-def class_log_probabilities(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Natural logarithm of every class's probability for each token's features."""
-    total = weights[features[0]]
-    for kind in features[1:]:
-        total = total + weights[kind]
-    total -= total.max(1, keepdims=True)
-    return total - np.log(np.exp(total).sum(1, keepdims=True))
+class WordTree:
+    """The choices that lead to each frequent word, and to the rare words of each ending.
 
+    ``numbers`` are the frequent words, ascending, and ``times`` their counts;
+    ``rare_times`` count the rare words of each ending, unseen ones included.
+    Each choice parts its words into up to ``WAYS`` stretches of about equal
+    count, so a frequent word takes few choices.
+    """
 
-def gradient_step(weights: np.ndarray, squares: np.ndarray, features: np.ndarray, classes: np.ndarray) -> None:
-    """One adaptive step towards the classes seen; changes ``weights`` and the sums of squared gradients."""
-    error = -np.exp(class_log_probabilities(weights, features))
-    error[np.arange(len(classes)), classes] += 1
-    for kind, places in enumerate(features):
-        own = slice(kind * BUCKETS, (kind + 1) * BUCKETS)
-        gradient = np.stack([np.bincount(places - own.start, error[:, c], BUCKETS) for c in range(CLASSES)], 1)
-        squares[own] += gradient**2
-        weights[own] += (RATE * gradient / np.sqrt(squares[own] + 1e-6)).astype(np.float32)
+    def __init__(self, numbers: np.ndarray, times: np.ndarray, rare_times: np.ndarray):
+        self.numbers = numbers
+        weight = np.concatenate([times, rare_times]).astype(np.float64)
+        ending = np.concatenate([numbers % CLASSES, np.arange(CLASSES)])
+        open_words = np.lexsort((-weight, ending))
+        node = np.zeros(len(open_words), np.int64)
+        leaves, nodes, ways, priors, made = [], [], [], [], 0
+        while len(open_words):
+            own = weight[open_words]
+            first = np.flatnonzero(np.append(True, node[1:] != node[:-1]))
+            group = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(node))))
+            total = np.add.reduceat(own, first)
+            before = np.cumsum(own) - own
+            way = ((before - before[first][group] + own / 2) / total[group] * WAYS).astype(np.int64).clip(0, WAYS - 1)
+            leaves.append(open_words)
+            nodes.append(group + made)
+            ways.append(way)
+            place = group * WAYS + way
+            mass = np.bincount(place, own, len(first) * WAYS).reshape(-1, WAYS)
+            with np.errstate(divide="ignore"):
+                priors.append(np.log(mass / total[:, None]))
+            made += len(first)
+            shared = np.bincount(place)[place] > 1
+            open_words, node = open_words[shared], place[shared]
+        leaf = np.concatenate(leaves)
+        order = np.argsort(leaf, kind="stable")
+        self.nodes, self.ways = np.concatenate(nodes)[order].astype(np.int32), np.concatenate(ways)[order].astype(np.int8)
+        self.first = np.append(0, np.cumsum(np.bincount(leaf, minlength=len(weight))))
+        self.priors = np.maximum(np.concatenate(priors), -1e4).astype(np.float32)
+
+    def find(self, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's place, and whether it is a frequent word."""
+        at = np.minimum(np.searchsorted(self.numbers, number), max(len(self.numbers) - 1, 0))
+        found = self.numbers[at] == number if len(self.numbers) else np.zeros(len(number), bool)
+        return np.where(found, at, len(self.numbers) + number % CLASSES), found
+
+    def choices(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All choices that lead to the given places: the token, the choice's number and the way taken."""
+        count = self.first[places + 1] - self.first[places]
+        token = np.repeat(np.arange(len(places)), count)
+        at = np.arange(len(token)) + np.repeat(self.first[places] - (np.cumsum(count) - count), count)
+        return token, self.nodes[at], self.ways[at]
+
+
+def weight_rows(features: np.ndarray, token: np.ndarray, node: np.ndarray, rows: int) -> np.ndarray:
+    """The row of weights of each kind of feature at each choice; ``rows`` is a power of two."""
+    own = np.take(features, token, axis=1, mode="clip")
+    own ^= node.astype(np.uint64) * _SPREAD
+    own *= _SPREAD
+    own >>= np.uint64(65 - rows.bit_length())
+    return own.view(np.int64)
+
+
+def way_odds(weights: np.ndarray, priors: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Logarithm of every way's odds at each choice, and the sum of the odds, by which they become probabilities."""
+    total = priors.copy()
+    for kind in rows:
+        total += np.take(weights, kind, axis=0, mode="clip")
+    np.clip(total, -80, 80, out=total)
+    return total, np.exp(total) @ np.ones(WAYS, np.float32)
+
+
+def log_probabilities(weights: np.ndarray, priors: np.ndarray, rows: np.ndarray, way: np.ndarray) -> np.ndarray:
+    """Natural logarithm of the probability of the way taken at each choice."""
+    total, odds = way_odds(weights, priors, rows)
+    return total[np.arange(len(way)), way] - np.log(odds)
+
+
+def gradient_step(weights: np.ndarray, squares: np.ndarray, uses: np.ndarray, priors: np.ndarray, rows: np.ndarray, way: np.ndarray) -> None:
+    """One adaptive step towards the ways taken; changes the weights, their sums of squared gradients and their uses."""
+    total, odds = way_odds(weights, priors, rows)
+    error = np.exp(total)
+    error /= -odds[:, None]
+    error[np.arange(len(way)), way] += 1
+    flat = rows.ravel()
+    order = np.argsort(flat)
+    own = flat[order]
+    new = np.append(True, own[1:] != own[:-1])
+    own, group, choice = own[new], np.cumsum(new) - 1, order % len(way)
+    # Numpy adds up column by column several times faster than row by row.
+    gradient = np.stack([np.bincount(group, np.take(column, choice)) for column in np.ascontiguousarray(error.T)], 1).astype(np.float32)
+    squares[own] += np.einsum("ij,ij->i", gradient, gradient)
+    gradient *= (RATE / np.sqrt(squares[own] + 1))[:, None]
+    weights[own] = np.take(weights, own, axis=0, mode="clip") + gradient
+    uses[own] += np.bincount(group)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,116 +178,135 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _train(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
-    weights = shared.value.copy()
-    squares, seen = np.zeros(weights.shape), 0
+    common, tree = shared.value
+    weights, squares, uses = common.copy(), np.zeros(len(common), np.float32), np.zeros(len(common), np.int64)
     for batch in batches:
         for block in text_blocks(batch["text"]):
             number, _, features = tokens_of(block)
+            places, _ = tree.find(number)
             for at in range(0, len(number), STEP_TOKENS):
                 step = slice(at, at + STEP_TOKENS)
-                gradient_step(weights, squares, features[:, step], number[step] % CLASSES)
-            seen += len(number)
-    if seen:
-        parts = [p.astype(np.float64).tobytes() for p in np.split(weights * np.float64(seen), WEIGHT_PARTS)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(WEIGHT_PARTS), pa.int32()), pa.array(parts), pa.array([seen] * WEIGHT_PARTS)], ["part", "weights", "tokens"])
+                token, node, way = tree.choices(places[step])
+                gradient_step(weights, squares, uses, np.take(tree.priors, node, axis=0), weight_rows(features[:, step], token, node, len(weights)), way)
+    for part, own in enumerate(np.array_split(np.arange(len(weights)), WEIGHT_PARTS)):
+        own = own[uses[own] > 0]
+        if len(own):
+            change = (weights[own] - common[own]) * uses[own, None].astype(np.float32)
+            yield _weight_batch(part, own, change, uses[own])
+
+
+def _weight_batch(part: int, rows: np.ndarray, change: np.ndarray, uses: np.ndarray) -> pa.RecordBatch:
+    values = [rows.astype(np.int32), change.astype(np.float32), uses.astype(np.int64)]
+    return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), *(pa.array([v.tobytes()], pa.binary()) for v in values)], ["part", "rows", "change", "uses"])
+
+
+def _weight_columns(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return np.frombuffer(row["rows"], np.int32), np.frombuffer(row["change"], np.float32).reshape(-1, WAYS), np.frombuffer(row["uses"], np.int64)
 
 
 def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the weights and tokens of each part."""
-    total: dict[int, list] = {}
+    """Add up the changes and uses of the weights of each part, one task's share at a time."""
+    total: dict[int, tuple[int, np.ndarray, np.ndarray]] = {}
     for batch in batches:
-        for part, weights, tokens in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            own = total.setdefault(part, [0.0, 0])
-            own[0] = own[0] + np.frombuffer(weights)
-            own[1] += tokens
-    columns = [pa.array(list(total), pa.int32()), pa.array([w.tobytes() for w, _ in total.values()], pa.binary()), pa.array([n for _, n in total.values()], pa.int64())]
-    yield pa.RecordBatch.from_arrays(columns, ["part", "weights", "tokens"])
+        for at in range(len(batch)):
+            row = batch.slice(at, 1).to_pylist()[0]
+            rows, change, uses = _weight_columns(row)
+            least, most = int(rows[0]), int(rows[-1]) + 1
+            first, changes, used = total.get(row["part"], (least, np.zeros((0, WAYS)), np.zeros(0, np.int64)))
+            start, end = min(first, least), max(first + len(used), most)
+            if end - start > len(used):
+                room = (first - start, end - first - len(used))
+                changes, used = np.pad(changes, (room, (0, 0))), np.pad(used, room)
+            changes[rows - start] += change
+            used[rows - start] += uses
+            total[row["part"]] = (start, changes, used)
+    for part, (start, changes, used) in total.items():
+        own = np.flatnonzero(used)
+        yield _weight_batch(part, own + start, changes[own], used[own])
 
 
 @dataclass
 class MaxentModel:
-    """Class weights, class totals, the frequent words and the table of all other words' counts."""
+    """The weights, the tree of frequent words with their counts, and the table of all other words' counts."""
 
     weights: np.ndarray
+    tree: WordTree
+    frequent_times: np.ndarray
     tokens: int
     words: int
-    #: Per class: logarithms (base 10) to add to that of a known word's count, and for an unseen word.
-    known: np.ndarray
-    unseen: np.ndarray
-    frequent: np.ndarray
-    frequent_times: np.ndarray
+    #: Per kind of ending: tokens of rare words, and those that unseen words count for.
+    rare_times: np.ndarray
+    unseen_times: np.ndarray
     rare: DataFrame
 
 
-def train_weights(docs: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
-    """Class weights learned from every row of ``docs(doc_id, text)``."""
-    weights = np.zeros((KINDS * BUCKETS, CLASSES), np.float32)
-    schema = "part int, weights binary, tokens long"
+def train_weights(docs: DataFrame, tree: WordTree, rows: int, rounds: int = ROUNDS) -> np.ndarray:
+    """Weights of all features and choices, learned from every row of ``docs(doc_id, text)``."""
+    weights = np.zeros((rows, WAYS), np.float32)
+    schema = "part int, rows binary, change binary, uses binary"
     for k in range(rounds):
-        shared = docs.sparkSession.sparkContext.broadcast(weights)
+        shared = docs.sparkSession.sparkContext.broadcast((weights, tree))
         own = docs.where(F.expr(f"pmod(xxhash64(doc_id, text), {rounds})") == k).select("text")
-        parts = own.mapInArrow(partial(_train, shared=shared), schema).repartition("part").mapInArrow(_add, schema).collect()
-        if parts:
-            weights = np.concatenate([np.frombuffer(p["weights"]) / p["tokens"] for p in sorted(parts)]).reshape(weights.shape).astype(np.float32)
+        for part in own.mapInArrow(partial(_train, shared=shared), schema).repartition("part").mapInArrow(_add, schema).collect():
+            places, change, uses = _weight_columns(part.asDict())
+            weights[places] += change / uses[:, None].astype(np.float32)
+        shared.unpersist()
     return weights
 
 
 def train_model(docs: DataFrame, most_frequent: int = FREQUENT_WORDS) -> MaxentModel:
-    """Learn from every row of ``docs(doc_id, text)``; without rows, every word is unseen."""
+    """Learn from every row of ``docs(doc_id, text)``; without rows, every word is unseen.
+
+    Words that occur once always count as rare: they show when to expect an unseen word.
+    """
     counts = written(docs.select("text").mapInArrow(_count, "word long, times long").groupBy("word").agg(F.sum("times").alias("times")), "word-counts")
-    classes = counts.groupBy(F.expr(f"pmod(word, {CLASSES})").alias("class")).agg(F.sum("times"), F.count(F.lit(1)), F.count_if(F.col("times") == 1)).collect()
-    totals = np.zeros((3, CLASSES))
-    for row in classes:
-        totals[:, row["class"]] = row[1:]
-    unseen = (totals[2] + 1) / (totals[0] + 2)
     # The most frequent words, by whole levels of frequency so that ties stay together.
     level = F.floor(F.log2("times") * 8)
     least, kept = 1 << 30, 0
-    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+    for row in counts.where("times > 1").groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
         kept += row["count"]
         if kept > most_frequent:
             break
         least = row["level"]
     frequent = counts.where(level >= least).orderBy("word").toPandas()
-    return MaxentModel(
-        train_weights(docs),
-        int(totals[0].sum()),
-        int(totals[1].sum()),
-        np.log10(1 - np.minimum(unseen, 0.999)) - np.log10(np.maximum(totals[0], 1)),
-        np.log10(unseen),
-        frequent["word"].to_numpy(np.int64),
-        frequent["times"].to_numpy(np.int64),
-        counts.where(level < least),
-    )
+    numbers, times = frequent["word"].to_numpy(np.int64), frequent["times"].to_numpy(np.int64)
+    rare = counts.where(level < least)
+    rare_times, once, rare_words = np.zeros((3, CLASSES), np.int64)
+    for row in rare.groupBy(F.expr(f"pmod(word, {CLASSES})").alias("ending")).agg(F.sum("times"), F.count_if(F.col("times") == 1), F.count(F.lit(1))).collect():
+        rare_times[row["ending"]], once[row["ending"]], rare_words[row["ending"]] = row[1:]
+    words = len(numbers) + int(rare_words.sum())
+    tree = WordTree(numbers, times, rare_times + once + 1)
+    rows = min(max(1 << words.bit_length(), LEAST_ROWS), MOST_ROWS)
+    return MaxentModel(train_weights(docs, tree, rows), tree, times, int(times.sum() + rare_times.sum()), words, rare_times, once + 1, rare)
 
 
 def _score(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
-    weights, known, frequent, times = shared.value
+    weights, tree, times = shared.value
     for batch in batches:
         for block in text_blocks(batch["text"]):
             number, doc, features = tokens_of(block)
-            own = number % CLASSES
-            score = np.concatenate(
-                [class_log_probabilities(weights, features[:, k : k + STEP_TOKENS])[np.arange(len(own[k : k + STEP_TOKENS])), own[k : k + STEP_TOKENS]] for k in range(0, len(own), STEP_TOKENS)]
-            ) / np.log(10)
-            at = np.minimum(np.searchsorted(frequent, number), max(len(frequent) - 1, 0))
-            found = frequent[at] == number if len(frequent) else np.zeros(len(number), bool)
-            count = times[at[found]]
-            score[found] += np.log10(count) + known[own[found]]
+            places, found = tree.find(number)
+            score = np.zeros(len(number))
+            for at in range(0, len(number), STEP_TOKENS):
+                step = slice(at, at + STEP_TOKENS)
+                token, node, way = tree.choices(places[step])
+                chosen = log_probabilities(weights, np.take(tree.priors, node, axis=0), weight_rows(features[:, step], token, node, len(weights)), way)
+                score[step] = np.bincount(token, chosen, len(places[step])) / np.log(10)
+            count = times[places[found]]
             n = len(block)
             rare_ends = np.append(0, np.cumsum(np.bincount(doc[~found], minlength=n))).astype(np.int32)
             columns = [
                 *batch.select(["row", "doc_id"]).slice(block.first, n).columns,
                 pa.array(np.bincount(doc, minlength=n)),
                 pa.array(np.bincount(doc[found], minlength=n)),
-                pa.array(np.bincount(doc[found], np.log10(count + 1.0), n)),
-                pa.array(np.bincount(doc, score, n)),
+                pa.array(np.bincount(doc[found], np.log10(count + 1.0), n), pa.float64()),
+                pa.array(np.bincount(doc, score, n), pa.float64()),
                 pa.ListArray.from_arrays(pa.array(rare_ends), pa.array(number[~found])),
             ]
             yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "n_tokens", "n_known", "base", "score", "rare"])
 
 
-def _by_class(values: np.ndarray) -> Column:
+def _by_ending(values: np.ndarray) -> Column:
     return F.get(F.array(*map(F.lit, values.tolist())), F.expr(f"int(pmod(word, {CLASSES}))"))
 
 
@@ -215,13 +318,13 @@ def score_documents(docs: DataFrame, model: MaxentModel) -> DataFrame:
     ``score`` (this model's).  A null or empty text is one end.  Repeated rows
     and ids are scored separately.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.known, model.frequent, model.frequent_times))
+    shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.tree, model.frequent_times))
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     schema = "row long, doc_id long, n_tokens long, n_known long, base double, score double, rare array<long>"
     scored = written(rows.mapInArrow(partial(_score, shared=shared), schema), "token-scores")
     words = scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count(F.lit(1)).alias("n"))
     times = words.join(model.rare, "word", "left")
-    within = F.when(F.col("times") > 0, F.log10("times") + _by_class(model.known)).otherwise(_by_class(model.unseen))
+    within = F.log10(F.coalesce("times", _by_ending(model.unseen_times))) - _by_ending(np.log10(model.rare_times + model.unseen_times))
     rare = times.groupBy("row").agg(
         F.sum(F.when(F.col("times") > 0, F.col("n")).otherwise(0)).alias("rare_known"),
         F.sum(F.col("n") * F.log10(F.coalesce("times", F.lit(0)) + 1)).alias("rare_base"),
