@@ -74,6 +74,12 @@ def latest_rows(cleaned: DataFrame, entity: Entity) -> DataFrame:
     return dedup_by_key(cleaned, entity.key, _state_order(entity))
 
 
+def greatest_latest_rows(cleaned: DataFrame, entity: Entity) -> DataFrame:
+    """One cleaned row per key from the greatest month holding it; of differing rows the greatest, whenever each was loaded."""
+    order = [F.col(c).desc_nulls_last() for c in (LOAD_MONTH, *entity.columns)]
+    return dedup_by_key(cleaned, entity.key, order)
+
+
 def stamp(rows: DataFrame, entity: Entity, load_time=None) -> DataFrame:
     """Replace the raw load time by the writing run's instant, in table column order."""
     return rows.select(

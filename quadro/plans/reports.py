@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quadro import session as S
-from quadro.operators import audits, history, influence, loops, metrics, overlap, ownership, people, similar_names, stays
+from quadro.operators import audits, dossiers, history, influence, loops, metrics, overlap, ownership, people, similar_names, stays, teams
 from quadro.operators.state import COMPANIES, PARTNERS, cleaned_rows, company_size_state, current_state, partner_keys
 from quadro.plans.lake import Lake
 from quadro.schemas import LOAD_MONTH
@@ -167,6 +168,18 @@ def person_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.person_portfolios(_partners_raw(spark, data_dir))
 
 
+def partner_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of people who run two or more companies together."""
+    members = people.people_of_companies(_partners_raw(spark, data_dir))
+    named = members.select(F.concat_ws(" ", "nome", "doc_digits").alias("person"), "cnpj").distinct()
+    return teams.common_teams(spark, named, S.new_run_dir(spark, "partner-teams"))
+
+
+def target_dossiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every target company as one record with its name, capital and all its partners."""
+    return dossiers.target_dossiers(cleaned_rows(_companies_raw(spark, data_dir), COMPANIES), cleaned_rows(_partners_raw(spark, data_dir), PARTNERS))
+
+
 def company_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Economic groups: companies connected by corporate ownership, labelled by their smallest number."""
     work = S.new_run_dir(spark, "company-groups")
