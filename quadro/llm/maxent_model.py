@@ -191,38 +191,38 @@ def _train(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch
     for part, own in enumerate(np.array_split(np.arange(len(weights)), WEIGHT_PARTS)):
         own = own[uses[own] > 0]
         if len(own):
-            change = (weights[own] - common[own]) * uses[own, None].astype(np.float32)
-            yield _weight_batch(part, own, change, uses[own])
+            yield _weight_batch(part, own, weights[own] - common[own], uses[own])
 
 
 def _weight_batch(part: int, rows: np.ndarray, change: np.ndarray, uses: np.ndarray) -> pa.RecordBatch:
-    values = [rows.astype(np.int32), change.astype(np.float32), uses.astype(np.int64)]
+    """Changed rows of weights as they travel between tasks; half precision keeps three digits of a change."""
+    values = [rows.astype(np.int32), change.astype(np.float16), uses.astype(np.float32)]
     return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), *(pa.array([v.tobytes()], pa.binary()) for v in values)], ["part", "rows", "change", "uses"])
 
 
 def _weight_columns(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return np.frombuffer(row["rows"], np.int32), np.frombuffer(row["change"], np.float32).reshape(-1, WAYS), np.frombuffer(row["uses"], np.int64)
+    return np.frombuffer(row["rows"], np.int32), np.frombuffer(row["change"], np.float16).reshape(-1, WAYS).astype(np.float32), np.frombuffer(row["uses"], np.float32)
 
 
 def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the changes and uses of the weights of each part, one task's share at a time."""
+    """Average the changes of each part's weights by their uses, one task's share at a time."""
     total: dict[int, tuple[int, np.ndarray, np.ndarray]] = {}
     for batch in batches:
         for at in range(len(batch)):
             row = batch.slice(at, 1).to_pylist()[0]
             rows, change, uses = _weight_columns(row)
             least, most = int(rows[0]), int(rows[-1]) + 1
-            first, changes, used = total.get(row["part"], (least, np.zeros((0, WAYS)), np.zeros(0, np.int64)))
+            first, changes, used = total.get(row["part"], (least, np.zeros((0, WAYS)), np.zeros(0)))
             start, end = min(first, least), max(first + len(used), most)
             if end - start > len(used):
                 room = (first - start, end - first - len(used))
                 changes, used = np.pad(changes, (room, (0, 0))), np.pad(used, room)
-            changes[rows - start] += change
+            changes[rows - start] += change * uses[:, None]
             used[rows - start] += uses
             total[row["part"]] = (start, changes, used)
     for part, (start, changes, used) in total.items():
         own = np.flatnonzero(used)
-        yield _weight_batch(part, own + start, changes[own], used[own])
+        yield _weight_batch(part, own + start, changes[own] / used[own, None], used[own])
 
 
 @dataclass
@@ -248,8 +248,8 @@ def train_weights(docs: DataFrame, tree: WordTree, rows: int, rounds: int = ROUN
         shared = docs.sparkSession.sparkContext.broadcast((weights, tree))
         own = docs.where(F.expr(f"pmod(xxhash64(doc_id, text), {rounds})") == k).select("text")
         for part in own.mapInArrow(partial(_train, shared=shared), schema).repartition("part").mapInArrow(_add, schema).collect():
-            places, change, uses = _weight_columns(part.asDict())
-            weights[places] += change / uses[:, None].astype(np.float32)
+            places, change, _ = _weight_columns(part.asDict())
+            weights[places] += change
         shared.unpersist()
     return weights
 
