@@ -43,6 +43,8 @@ STEP_TOKENS = 8192
 RATE = 0.3
 #: Averaging rounds; each document is trained on in one of them.
 ROUNDS = 2
+#: Training tokens a task takes at least, as each sends its weights once: small partitions are read together.
+TASK_TOKENS = 4 << 20
 #: Words in the table that every task holds.
 FREQUENT_WORDS = 1 << 17
 WEIGHT_PARTS = 64
@@ -240,13 +242,13 @@ class MaxentModel:
     rare: DataFrame
 
 
-def train_weights(docs: DataFrame, tree: WordTree, rows: int, rounds: int = ROUNDS) -> np.ndarray:
-    """Weights of all features and choices, learned from every row of ``docs(doc_id, text)``."""
+def train_weights(docs: DataFrame, tree: WordTree, rows: int, tokens: int, rounds: int = ROUNDS) -> np.ndarray:
+    """Weights of all features and choices, learned from every row of ``docs(doc_id, text)``, which hold ``tokens`` in all."""
     weights = np.zeros((rows, WAYS), np.float32)
     schema = "part int, rows binary, change binary, uses binary"
     for k in range(rounds):
         shared = docs.sparkSession.sparkContext.broadcast((weights, tree))
-        own = docs.where(F.expr(f"pmod(xxhash64(doc_id, text), {rounds})") == k).select("text")
+        own = docs.where(F.expr(f"pmod(xxhash64(doc_id, text), {rounds})") == k).select("text").coalesce(tokens // TASK_TOKENS + 1)
         for part in own.mapInArrow(partial(_train, shared=shared), schema).repartition("part").mapInArrow(_add, schema).collect():
             places, change, _ = _weight_columns(part.asDict())
             weights[places] += change
@@ -277,7 +279,8 @@ def train_model(docs: DataFrame, most_frequent: int = FREQUENT_WORDS) -> MaxentM
     words = len(numbers) + int(rare_words.sum())
     tree = WordTree(numbers, times, rare_times + once + 1)
     rows = min(max(1 << words.bit_length(), LEAST_ROWS), MOST_ROWS)
-    return MaxentModel(train_weights(docs, tree, rows), tree, times, int(times.sum() + rare_times.sum()), words, rare_times, once + 1, rare)
+    tokens = int(times.sum() + rare_times.sum())
+    return MaxentModel(train_weights(docs, tree, rows, tokens), tree, times, tokens, words, rare_times, once + 1, rare)
 
 
 def _score(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
