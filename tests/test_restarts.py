@@ -113,7 +113,7 @@ def test_streaming_gold_equals_batch_gold_after_restart(spark, sf0001):
     first.stop()
     again = SG.start_refresh(stream(), f"{run}/tables", f"{run}/checkpoint")
     again.awaitTermination()
-    got = storage.read_table(spark, f"{run}/tables/gold")
+    got = SG.GoldRefresher(f"{run}/tables").gold(spark)
     expected = gold_from_raw(input_table(spark, sf0001, "companies_raw"), input_table(spark, sf0001, "partners_raw"))
     assert_same_rows(spark_rows(got), spark_rows(expected))
 
