@@ -138,38 +138,46 @@ def weight_rows(features: np.ndarray, token: np.ndarray, node: np.ndarray, rows:
     return own.view(np.int64)
 
 
-def way_odds(weights: np.ndarray, priors: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Logarithm of every way's odds at each choice, and the sum of the odds, by which they become probabilities."""
+def way_odds(weights: np.ndarray, priors: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Logarithm of every way's odds at each choice, the odds, and their sum, by which they become probabilities."""
     total = priors.copy()
     for kind in rows:
         total += np.take(weights, kind, axis=0, mode="clip")
     np.clip(total, -80, 80, out=total)
-    return total, np.exp(total) @ np.ones(WAYS, np.float32)
+    odds = np.exp(total)
+    # Not a matrix product: numpy would start threads for it in every task.
+    return total, odds, np.einsum("ij->i", odds)
 
 
 def log_probabilities(weights: np.ndarray, priors: np.ndarray, rows: np.ndarray, way: np.ndarray) -> np.ndarray:
     """Natural logarithm of the probability of the way taken at each choice."""
-    total, odds = way_odds(weights, priors, rows)
+    total, _, odds = way_odds(weights, priors, rows)
     return total[np.arange(len(way)), way] - np.log(odds)
 
 
 def gradient_step(weights: np.ndarray, squares: np.ndarray, uses: np.ndarray, priors: np.ndarray, rows: np.ndarray, way: np.ndarray) -> None:
     """One adaptive step towards the ways taken; changes the weights, their sums of squared gradients and their uses."""
-    total, odds = way_odds(weights, priors, rows)
-    error = np.exp(total)
+    _, error, odds = way_odds(weights, priors, rows)
     error /= -odds[:, None]
     error[np.arange(len(way)), way] += 1
-    flat = rows.ravel()
-    order = np.argsort(flat)
-    own = flat[order]
-    new = np.append(True, own[1:] != own[:-1])
-    own, group, choice = own[new], np.cumsum(new) - 1, order % len(way)
-    # Numpy adds up column by column several times faster than row by row.
-    gradient = np.stack([np.bincount(group, np.take(column, choice)) for column in np.ascontiguousarray(error.T)], 1).astype(np.float32)
-    squares[own] += np.einsum("ij,ij->i", gradient, gradient)
-    gradient *= (RATE / np.sqrt(squares[own] + 1))[:, None]
-    weights[own] = np.take(weights, own, axis=0, mode="clip") + gradient
-    uses[own] += np.bincount(group)
+    # Row and choice in one number sort faster than the places of the rows.
+    bits = np.int64(len(way).bit_length())
+    pairs = np.sort(((rows << bits) | np.arange(len(way))).ravel())
+    own, choice = pairs >> bits, pairs & ((np.int64(1) << bits) - 1)
+    first = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+    own, count = own[first], np.diff(np.append(first, len(own)))
+    # Most rows are used once in a step; only the others need a sum.
+    gradient = np.take(error, choice[first], axis=0)
+    several = count > 1
+    if several.any():
+        ends = np.cumsum(count[several])
+        gradient[several] = np.add.reduceat(np.take(error, choice[np.repeat(several, count)], axis=0), ends - count[several], axis=0)
+    squared = squares[own] + np.einsum("ij,ij->i", gradient, gradient)
+    squares[own] = squared
+    gradient *= (RATE / np.sqrt(squared + 1))[:, None]
+    gradient += np.take(weights, own, axis=0, mode="clip")
+    weights[own] = gradient
+    uses[own] += count
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
