@@ -2,19 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadro.session import new_run_dir
 
+#: Folders that ``written`` has made inside a ``passing_tables`` block, oldest first.
+_made: ContextVar[list[str] | None] = ContextVar("_made", default=None)
+
 
 def written(df: DataFrame, label: str) -> DataFrame:
     """Write a table to the shared work folder and read it back, so a lost executor never recomputes its lineage."""
     path = new_run_dir(df.sparkSession, label)
     df.write.parquet(path)
+    if (made := _made.get()) is not None:
+        made.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[], None]]:
+    """For jobs of several steps, each ending in a written table that is all the next step reads.
+
+    Gives a function to call after each step: it removes every table that
+    ``written`` has made inside the block, except the newest.  So the shared
+    folder holds one step's tables at a time; after a failure, those of the
+    failed step and the result before it are still there.
+    """
+    made: list[str] = []
+
+    def remove_older() -> None:
+        while len(made) > 1:
+            path = spark._jvm.org.apache.hadoop.fs.Path(made.pop(0))
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+    outer = _made.set(made)
+    try:
+        yield remove_older
+    finally:
+        _made.reset(outer)
+
+
 def free_name(docs: DataFrame, name: str) -> str:
     """``name``, lengthened until ``docs`` has no column of that name."""
     taken = {c.lower() for c in docs.columns}
