@@ -26,6 +26,7 @@ from quadro.operators.metrics import company_partner_metrics
 from quadro.operators.state import COMPANIES, PARTNERS, Entity, cleaned_rows, latest_rows
 from quadro.operators.upsert import dedup_by_key
 from quadro.schemas import COMPANY_COLUMNS, LOAD_MONTH, LOAD_TIME, PARTNER_COLUMNS
+from quadro.sources.storage import input_files
 from quadro.streaming.parts import BatchParts
 
 #: Column of the batch that computed a Gold row.
@@ -128,9 +129,7 @@ def start_refresh(stream: DataFrame, root: str, checkpoint: str, available_now:
 def streaming_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both raw tables through the state into Gold until caught up; returns Gold."""
     run = S.new_run_dir(spark, "streaming-gold")
-    stream = tagged_union(
-        raw_stream(spark, data_dir, "companies_raw.parquet"), raw_stream(spark, data_dir, "partners_raw.parquet")
-    )
+    stream = tagged_union(*(raw_stream(spark, *input_files(spark, data_dir, name)) for name in ("companies_raw", "partners_raw")))
     query = start_refresh(stream, f"{run}/tables", f"{run}/checkpoint")
     query.awaitTermination()
     if query.exception() is not None:
