@@ -22,23 +22,28 @@ def _company_weights(spark: SparkSession, links: DataFrame, tolerance: float, wo
     k levels below.  What a step adds in all is at most ``PASSED_ON`` times the
     step before, so the rest of the endless sum is known; the loop ends when
     it is below ``tolerance``.  Without ownership loops it ends at the top of
-    the longest chain.
+    the longest chain.  Companies that nothing more reaches drop out after each
+    round, so later rounds only hold those above a loop.
     """
     companies = links.select("cnpj").union(links.select("owner_cnpj")).distinct()
-    # A row to itself carries a company's weight over to the next step.
-    stays = companies.select("cnpj", F.col("cnpj").alias("goal"), F.lit(None).cast("double").alias("share"))
-    moves = _materialize(links.select("cnpj", F.col("owner_cnpj").alias("goal"), "share").union(stays), f"{work_dir}/moves")
-    state = companies.select("cnpj", F.lit(0.0).alias("weight"), F.lit(1.0).alias("added"))
+    links = _materialize(links, f"{work_dir}/moves/round=0")
+    state = companies.select("cnpj", F.lit(1.0).alias("added"))
     for round_no in count(1):
+        # A row to itself carries a company's weight over to the next step.
+        stays = state.select("cnpj", F.col("cnpj").alias("owner_cnpj"), F.lit(None).cast("double").alias("share"))
+        moves = _materialize(links.join(state.select("cnpj"), "cnpj", "left_semi").select("cnpj", "owner_cnpj", "share").union(stays), f"{work_dir}/moves/round={round_no}")
+        links = moves.where("share IS NOT NULL")
+        state = state.withColumn("weight", F.lit(0.0))
         for _ in range(STEPS_PER_ROUND):
             given = state.join(moves, "cnpj").select(
-                F.col("goal").alias("cnpj"), F.when(F.col("share").isNull(), F.col("weight")).otherwise(0.0).alias("weight"), (F.coalesce("share", F.lit(0.0)) * F.col("added")).alias("added")
+                F.col("owner_cnpj").alias("cnpj"), F.when(F.col("share").isNull(), F.col("weight")).otherwise(0.0).alias("weight"), (F.coalesce("share", F.lit(0.0)) * F.col("added")).alias("added")
             )
             state = given.groupBy("cnpj").agg((F.sum("weight") + F.sum("added")).alias("weight"), F.sum("added").alias("added"))
         state = _materialize(state, f"{work_dir}/weights/round={round_no}")
         added = state.agg(F.sum("added")).first()[0] or 0.0
         if added * PASSED_ON / (1 - PASSED_ON) <= tolerance:
-            return state.select("cnpj", "weight")
+            return spark.read.parquet(f"{work_dir}/weights").groupBy("cnpj").agg(F.sum("weight").alias("weight"))
+        state = state.where("added > 0").select("cnpj", "added")
 
 
 def influential_owners(spark: SparkSession, partner_rows: DataFrame, work_dir: str, tolerance: float = 1e-10) -> DataFrame:

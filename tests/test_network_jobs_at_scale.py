@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
 from quadro import session as S
-from quadro.operators import ownership
+from quadro.operators import influence, ownership
 
 
 def test_group_labels_are_not_broadcast(spark, monkeypatch):
@@ -19,3 +21,15 @@ def test_group_labels_are_not_broadcast(spark, monkeypatch):
     groups = ownership.company_groups(spark, edges, S.new_run_dir(spark, "test-groups"))
     assert {tuple(r) for r in groups.collect()} == {("a", "a"), ("b", "a"), ("c", "a"), ("d", "d"), ("e", "d")}
     assert any("Join" in plan for plan in joins) and not any("Broadcast" in plan for plan in joins)
+
+
+def test_later_rounds_hold_only_companies_above_a_loop(spark):
+    # x and y own each other, z owns a part of y; the chain c0 to c3 ends.
+    links = [("x", "y", 0.85), ("y", "x", 0.425), ("y", "z", 0.425), ("c0", "c1", 0.85), ("c1", "c2", 0.85), ("c2", "c3", 0.85)]
+    work = S.new_run_dir(spark, "test-influence")
+    weights = dict(influence._company_weights(spark, spark.createDataFrame(links, "cnpj string, owner_cnpj string, share double"), 1e-10, work).collect())
+    x = (0.425 + 0.425 * 0.85) / (1 - 0.425 * 0.85)
+    y = 0.85 * (1 + x)
+    expected = {"x": x, "y": y, "z": 0.425 * (1 + y), "c0": 0.0, "c1": 0.85, "c2": 0.85 * 1.85, "c3": 0.85 * (1 + 0.85 * 1.85)}
+    assert weights == pytest.approx(expected, abs=1e-9)
+    assert {r.cnpj for r in spark.read.parquet(f"{work}/weights/round=2").collect()} == {"x", "y", "z"}
