@@ -187,3 +187,33 @@ def test_month_overlap_is_close_to_exact_counts(spark, scale):
     for (a, b), row in got.items():
         total = len(months[a] | months[b])
         assert abs(row.est_total - total) <= 0.05 * total + 1 and abs(row.est_shared - len(months[a] & months[b])) <= 0.05 * total + 1
+
+
+def test_one_to_three_edits_anywhere_in_names_of_all_lengths(spark):
+    """Names made up here: each with copies that differ by as many edits as its length allows."""
+    rng = random.Random(5)
+    names = set()
+    for length in range(10, 44):
+        name = "".join(rng.choices("ABCDEFGHIJ", k=length))
+        names.add(name)
+        for _ in range(6):
+            changed = name
+            for _ in range(length // 10):
+                at = rng.randrange(len(changed))
+                changed = changed[:at] + rng.choice(["", "K", changed[at] + "L"]) + changed[at + 1 :]
+            names.add(changed)
+
+    def distance(a: str, b: str) -> int:
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            before, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+        return row[-1]
+
+    ordered = sorted(names)
+    near = [(a, b) for i, a in enumerate(ordered) for b in ordered[i + 1 :] if abs(len(a) - len(b)) <= 4]
+    expected = {(a, b, d) for a, b in near if (d := distance(a, b)) <= max(len(a), len(b)) // 10}
+    frame = spark.createDataFrame([(str(i), name) for i, name in enumerate(ordered)], "cnpj string, name string")
+    got = similar_names(spark, frame, S.new_run_dir(spark, "test-edits")).select("name_a", "name_b", "edits").collect()
+    assert {tuple(r) for r in got} == expected
