@@ -41,6 +41,8 @@ LEAST_ROWS = 1 << 14
 MOST_ROWS = 1 << 19
 STEP_TOKENS = 8192
 RATE = 0.3
+#: Uses of a row of weights in one step that are summed one by one.
+FEW_USES = 8
 #: Averaging rounds; each document is trained on in one of them.
 ROUNDS = 2
 #: Training tokens a task takes at least, as each sends its weights once: small partitions are read together.
@@ -166,12 +168,17 @@ def gradient_step(weights: np.ndarray, squares: np.ndarray, uses: np.ndarray, pr
     own, choice = pairs >> bits, pairs & ((np.int64(1) << bits) - 1)
     first = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
     own, count = own[first], np.diff(np.append(first, len(own)))
-    # Most rows are used once in a step; only the others need a sum.
     gradient = np.take(error, choice[first], axis=0)
-    several = count > 1
-    if several.any():
-        ends = np.cumsum(count[several])
-        gradient[several] = np.add.reduceat(np.take(error, choice[np.repeat(several, count)], axis=0), ends - count[several], axis=0)
+    # Most rows are used a few times at most in a step: their sums take a few additions of many rows at once.
+    few, many = np.flatnonzero((count > 1) & (count <= FEW_USES)), count > FEW_USES
+    others, times, start = np.take(error, choice[first[few] + 1], axis=0), count[few], first[few]
+    for k in range(2, FEW_USES):
+        more = np.flatnonzero(times > k)
+        others[more] += np.take(error, choice[start[more] + k], axis=0)
+    gradient[few] += others
+    if many.any():
+        ends = np.cumsum(count[many])
+        gradient[many] = np.add.reduceat(np.take(error, choice[np.repeat(many, count)], axis=0), ends - count[many], axis=0)
     squared = squares[own] + np.einsum("ij,ij->i", gradient, gradient)
     squares[own] = squared
     gradient *= (RATE / np.sqrt(squared + 1))[:, None]
