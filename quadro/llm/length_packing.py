@@ -15,6 +15,7 @@ of a pool are dealt to step groups with nearly equal numbers of tokens.
 from __future__ import annotations
 
 import os
+import string
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 from functools import lru_cache, partial
@@ -27,12 +28,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from quadro.llm.text_blocks import text_blocks
+from quadro.llm.text_blocks import TextBlock, frees_memory, text_blocks
 from quadro.llm.token_cache import TokenCache
 
 CONTEXTS = (512, 1024, 2048, 4096)
 POOL_TOKENS = 1 << 20
 STEP_TOKENS = 1 << 17
+#: New words that the tokenizer gets as one text.
+LINE_WORDS = 200
+_LETTER, _MARK = np.zeros((2, 256), bool)
+_LETTER[list((string.ascii_letters + string.digits).encode())] = True
+_MARK[list(string.punctuation.encode())] = True
 
 #: A piece of a document: its length, the document's place in the pool, and where the piece starts in it.
 Piece = tuple[int, int, int]
@@ -88,11 +94,67 @@ def step_groups(sizes: list[int], step_tokens: int = STEP_TOKENS) -> list[int]:
     return dealt
 
 
+class WordTokenizer:
+    """Encodes texts word by word, each distinct word once.
+
+    A word and the punctuation after it are told apart, and so are letters A to
+    Z from nothing but their case, if the tokenizer does the same: then far
+    fewer words are distinct.
+    """
+
+    def __init__(self, tokenizer: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per task
+        self._own = Tokenizer.from_str(tokenizer)
+        self._added = [t.content.lower().encode() for t in self._own.get_added_tokens_decoder().values()]
+        letters, marks = string.ascii_letters + string.digits, string.punctuation
+        single = dict(zip(letters + marks, self._encode([*letters.lower(), *marks]), strict=True))
+        pairs = [a + b for a in letters for b in marks]
+        self._parts = all(ids == single[a] + single[b] for (a, b), ids in zip(pairs, self._encode(pairs), strict=True))
+        vocabulary, ending = self._own.get_vocab(), getattr(self._own.model, "end_of_word_suffix", None)
+        self._last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._last[[k for token, k in vocabulary.items() if ending and token.endswith(ending)]] = True
+        self.cache = TokenCache(self._encode_words)
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self._own.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[bytes]) -> list[list[int]]:
+        """The ids of each word; words of letters go in lines, whose ids are parted where a word's last id stands."""
+        texts = [w.decode() for w in words]
+        places = [k for k, text in enumerate(texts) if text.isalpha()] if self._last.any() else []
+        lines = [places[k : k + LINE_WORDS] for k in range(0, len(places), LINE_WORDS)]
+        found: list[list[int] | None] = [None] * len(texts)
+        for line, ids in zip(lines, self._encode([" ".join([texts[k] for k in line]) for line in lines]), strict=True):
+            ends = (np.flatnonzero(self._last[ids]) + 1).tolist()
+            if len(ends) == len(line):  # else the tokenizer parts one of these words
+                for k, a, b in zip(line, [0, *ends], ends, strict=False):
+                    found[k] = ids[a:b]
+        others = [k for k, ids in enumerate(found) if ids is None]
+        for k, ids in zip(others, self._encode([texts[k] for k in others]), strict=True):
+            found[k] = ids
+        return found
+
+    def _words(self, whole: bytes, parted: bytes) -> list[bytes]:
+        # Accents that follow their letter may join it, and added tokens hold punctuation: such texts stay as they are.
+        if b"\xcc" in parted or b"\xcd" in parted or any(token in whole.lower() for token in self._added):
+            return whole.split()
+        return parted.lower().split()
+
+    def ids(self, block: TextBlock) -> list[np.ndarray]:
+        """The ids of each document of a block."""
+        edges = block.offsets.tolist()
+        texts = [block.data[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
+        if not self._parts:
+            return self.cache.ids([t.split() for t in texts])
+        after = np.flatnonzero(_MARK[block.data[1:]] & _LETTER[block.data[:-1]]) + 1
+        data = np.insert(block.data, after, 0x20)
+        edges = (block.offsets + np.searchsorted(after, block.offsets)).tolist()
+        return self.cache.ids([self._words(t, data[a:b].tobytes()) for t, a, b in zip(texts, edges[:-1], edges[1:], strict=True)])
+
+
 @lru_cache(maxsize=2)
-def _token_cache(tokenizer: str) -> TokenCache:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per task
-    own = Tokenizer.from_str(tokenizer)
-    return TokenCache(lambda new: [e.ids for e in own.encode_batch_fast([c.decode() for c in new], add_special_tokens=False)])
+def _word_tokenizer(tokenizer: str) -> WordTokenizer:
+    return WordTokenizer(tokenizer)
 
 
 _SCHEMA = pa.schema(
@@ -135,20 +197,19 @@ class _TaskPacker:
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True) if rows else [[]] * len(_SCHEMA), _SCHEMA, strict=True)], schema=_SCHEMA)
 
 
+@frees_memory
 def _pack_task(batches: Iterator[pa.RecordBatch], tokenizer, end_id: int) -> Iterator[pa.RecordBatch]:
-    cache, packer = _token_cache(tokenizer.value), _TaskPacker(TaskContext.get().partitionId())
+    words, packer = _word_tokenizer(tokenizer.value), _TaskPacker(TaskContext.get().partitionId())
     try:
         for batch in batches:
             for block in text_blocks(batch["text"]):
-                edges = block.offsets.tolist()
-                chunks = [block.data[a:b].tobytes().split() for a, b in zip(edges[:-1], edges[1:], strict=True)]
-                for doc_id, ids in zip(batch["doc_id"].slice(block.first, len(block)).to_pylist(), cache.ids(chunks), strict=True):
+                for doc_id, ids in zip(batch["doc_id"].slice(block.first, len(block)).to_pylist(), words.ids(block), strict=True):
                     packer.add(doc_id, np.append(ids, np.int32(end_id)))
                 if packer.tokens >= POOL_TOKENS:
                     yield packer.flush()
         yield packer.flush(last=True)
     finally:
-        cache.clear()
+        words.cache.clear()
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2) -> DataFrame:

@@ -39,6 +39,10 @@ class TokenCache:
         self._encode, self._most_chunks = encode, most_chunks
         self.clear()
 
+    def __len__(self) -> int:
+        """How many chunks are remembered."""
+        return len(self._places)
+
     def clear(self) -> None:
         """Forget all chunks."""
         self._places = _Places()
