@@ -40,6 +40,8 @@ WAYS = 16
 LEAST_ROWS = 1 << 14
 MOST_ROWS = 1 << 19
 STEP_TOKENS = 8192
+#: Training cuts its texts into steps so many bytes at a time, as the last step of each stretch is shorter.
+STRETCH_BYTES = 2 << 20
 RATE = 0.3
 #: Uses of a row of weights in one step that are summed one by one.
 FEW_USES = 8
@@ -142,11 +144,13 @@ def weight_rows(features: np.ndarray, token: np.ndarray, node: np.ndarray, rows:
 
 def way_odds(weights: np.ndarray, priors: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Logarithm of every way's odds at each choice, the odds, and their sum, by which they become probabilities."""
-    total = priors.copy()
-    for kind in rows:
-        total += np.take(weights, kind, axis=0, mode="clip")
+    total = np.take(weights, rows[0], axis=0, mode="clip")
+    total += priors
+    own = np.empty_like(total)
+    for kind in rows[1:]:
+        total += np.take(weights, kind, axis=0, out=own, mode="clip")
     np.clip(total, -80, 80, out=total)
-    odds = np.exp(total)
+    odds = np.exp(total, out=own)
     # Not a matrix product: numpy would start threads for it in every task.
     return total, odds, np.einsum("ij->i", odds)
 
@@ -171,19 +175,22 @@ def gradient_step(weights: np.ndarray, squares: np.ndarray, uses: np.ndarray, pr
     gradient = np.take(error, choice[first], axis=0)
     # Most rows are used a few times at most in a step: their sums take a few additions of many rows at once.
     few, many = np.flatnonzero((count > 1) & (count <= FEW_USES)), count > FEW_USES
-    others, times, start = np.take(error, choice[first[few] + 1], axis=0), count[few], first[few]
+    few = few[np.argsort(-count[few].astype(np.int8), kind="stable")]
+    others, start = np.take(error, choice[first[few] + 1], axis=0), first[few]
     for k in range(2, FEW_USES):
-        more = np.flatnonzero(times > k)
-        others[more] += np.take(error, choice[start[more] + k], axis=0)
+        more = np.count_nonzero(count[few] > k)
+        others[:more] += np.take(error, choice[start[:more] + k], axis=0)
     gradient[few] += others
     if many.any():
         ends = np.cumsum(count[many])
         gradient[many] = np.add.reduceat(np.take(error, choice[np.repeat(many, count)], axis=0), ends - count[many], axis=0)
     squared = squares[own] + np.einsum("ij,ij->i", gradient, gradient)
     squares[own] = squared
-    gradient *= (RATE / np.sqrt(squared + 1))[:, None]
+    gradient = np.einsum("ij,i->ij", gradient, RATE / np.sqrt(squared + 1))
     gradient += np.take(weights, own, axis=0, mode="clip")
-    weights[own] = gradient
+    # Whole rows, as single values, are put in place faster than sixteen numbers each.
+    row = np.dtype((np.void, gradient.strides[0]))
+    weights.view(row)[own, 0] = gradient.view(row)[:, 0]
     uses[own] += count
 
 
@@ -198,7 +205,7 @@ def _train(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch
     common, tree = shared.value
     weights, squares, uses = common.copy(), np.zeros(len(common), np.float32), np.zeros(len(common), np.int64)
     for batch in batches:
-        for block in text_blocks(batch["text"]):
+        for block in text_blocks(batch["text"], STRETCH_BYTES):
             number, _, features = tokens_of(block)
             places, _ = tree.find(number)
             for at in range(0, len(number), STEP_TOKENS):
@@ -257,13 +264,18 @@ class MaxentModel:
     rare: DataFrame
 
 
+def training_tasks(tokens: int, rounds: int = ROUNDS) -> int:
+    """At most so many tasks share the documents of one round, which hold ``tokens / rounds``."""
+    return tokens // (rounds * TASK_TOKENS) + 1
+
+
 def train_weights(docs: DataFrame, tree: WordTree, rows: int, tokens: int, rounds: int = ROUNDS) -> np.ndarray:
     """Weights of all features and choices, learned from every row of ``docs(doc_id, text)``, which hold ``tokens`` in all."""
     weights = np.zeros((rows, WAYS), np.float32)
     schema = "part int, rows binary, change binary, uses binary"
     for k in range(rounds):
         shared = docs.sparkSession.sparkContext.broadcast((weights, tree))
-        own = docs.where(F.expr(f"pmod(xxhash64(doc_id, text), {rounds})") == k).select("text").coalesce(tokens // TASK_TOKENS + 1)
+        own = docs.where(F.expr(f"pmod(xxhash64(doc_id, text), {rounds})") == k).select("text").coalesce(training_tasks(tokens, rounds))
         for part in own.mapInArrow(partial(_train, shared=shared), schema).repartition("part").mapInArrow(_add, schema).collect():
             places, change, _ = _weight_columns(part.asDict())
             weights[places] += change
